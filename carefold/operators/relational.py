@@ -28,11 +28,12 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def sized_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``dim`` with a broadcast hint if it has at most ``limit`` rows.
 
-    The count runs on the dimension as projected and filtered by the caller,
-    a small job over a small table.  Larger inputs are returned unchanged, so
-    the planner falls back to a sort-merge (or adaptive) join.
+    The count runs on the dimension as projected and filtered by the caller
+    and stops after ``limit + 1`` rows, so checking a large input costs no
+    more than reading that many rows.  Larger inputs are returned unchanged,
+    and the planner falls back to a sort-merge (or adaptive) join.
     """
-    return F.broadcast(dim) if dim.count() <= limit else dim
+    return F.broadcast(dim) if dim.limit(limit + 1).count() <= limit else dim
 
 
 def anti_join_keep_nulls(df: DataFrame, excluded: DataFrame, key: str, excluded_key: str | None = None) -> DataFrame:
@@ -105,20 +106,21 @@ def union_distinct(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, frames).distinct()
 
 
-def priority_union(frames: list[DataFrame], key: str) -> DataFrame:
+def priority_union(frames: list[DataFrame], key: str, distinct: bool = True) -> DataFrame:
     """Per ``key``, keep the rows of the first frame (in priority order) holding it.
 
-    Each frame is anti-joined to the keys of all frames before it; NULL keys
-    are always kept.  Whole-row duplicates are then removed.  Precedence is
-    decided on the frames as given, so filter the result, not the inputs.
+    Each frame is anti-joined once, to the stacked distinct keys of all
+    frames before it; NULL keys are always kept.  Whole-row duplicates are
+    then removed (``distinct=False`` leaves that to a later grouping).
+    Precedence is decided on the frames as given, so filter the result, not
+    the inputs.
     """
-    kept = []
-    for i, frame in enumerate(frames):
-        current = frame
-        for better in frames[:i]:
-            current = anti_join_keep_nulls(current, better, key)
-        kept.append(current)
-    return union_distinct(kept)
+    kept = [frames[0]]
+    for i in range(1, len(frames)):
+        better = reduce(DataFrame.union, [f.select(key) for f in frames[:i]])
+        kept.append(anti_join_keep_nulls(frames[i], better, key))
+    stacked = reduce(DataFrame.union, kept)
+    return stacked.distinct() if distinct else stacked
 
 
 def left_lookup(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, columns: dict[str, str]) -> DataFrame:
