@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from carefold.operators.relational import sized_broadcast
 from carefold.sources.parquet import overwrite_parquet, write_batch_partition
 
 MODES = ("replace", "append", "merge")
@@ -165,7 +166,9 @@ class SyncJob:
     ``key`` is the row key used by ``merge``; ``dedupe`` keeps one row per key
     within a batch (the one with the largest tracking value), for sources
     whose key is unique but may be resent.  ``initial`` is the lower bound
-    used while no offset is stored (None: no lower bound).
+    used while no offset is stored (None: no lower bound).  With
+    ``compact_every=n`` a ``merge`` target is compacted after every n-th
+    committed batch.
     """
 
     name: str
@@ -176,6 +179,7 @@ class SyncJob:
     key: tuple[str, ...] = ()
     dedupe: bool = False
     initial: str | None = None
+    compact_every: int = 0
 
     def __post_init__(self):
         if self.mode not in MODES:
@@ -270,6 +274,8 @@ def sync_table(spark: SparkSession, source: DataFrame, job: SyncJob) -> SyncResu
         return SyncResult(job.name, job.tracking, 0, None, is_temporal(batch.dtype), None, False)
     write_batch(spark, delta_rows(source, job, batch), job, batch)
     commit_batch(spark, job, batch)
+    if job.mode == "merge" and job.compact_every > 0 and batch.batch_id % job.compact_every == 0:
+        compact(spark, job, source.schema)
     return SyncResult(job.name, job.tracking, batch.rows, batch.upper, is_temporal(batch.dtype), batch.batch_id, True)
 
 
@@ -283,7 +289,10 @@ def read_target(spark: SparkSession, job: SyncJob, schema: T.StructType) -> Data
         return stored.select(*schema.names)
     if job.mode == "append":
         return stored.select(*schema.names)
-    return merged_view(stored, list(job.key)).select(*schema.names)
+    snapshot = latest_snapshot(spark, job)
+    if snapshot is None:
+        return merged_view(stored, list(job.key)).select(*schema.names)
+    return _merged_since(spark, spark.read.parquet(snapshot[1]), stored, snapshot[0], list(job.key), schema)
 
 
 def merged_view(stored: DataFrame, key: list[str]) -> DataFrame:
@@ -298,6 +307,71 @@ def merged_view(stored: DataFrame, key: list[str]) -> DataFrame:
     return stored.join(newest, cond, "left_semi")
 
 
+# --------------------------------------------------------------------------- #
+# Compaction of merge targets
+# --------------------------------------------------------------------------- #
+
+
+def _snapshot_path(job: SyncJob, batch_id: int) -> str:
+    # Folders starting with "_" are hidden from readers of the target itself.
+    return f"{job.target}/_snapshot_{batch_id}"
+
+
+def _snapshot_log(job: SyncJob) -> str:
+    return f"{job.target}/_snapshots"
+
+
+def latest_snapshot(spark: SparkSession, job: SyncJob) -> tuple[int, str] | None:
+    """The newest committed snapshot of a merge target: (batch id, path)."""
+    try:
+        log = spark.read.parquet(_snapshot_log(job))
+    except AnalysisException:
+        return None
+    row = log.agg(F.max("batch_id").alias("b")).first()
+    if row is None or row["b"] is None:
+        return None
+    return int(row["b"]), _snapshot_path(job, int(row["b"]))
+
+
+def _merged_since(
+    spark: SparkSession, base: DataFrame, stored: DataFrame, since: int, key: list[str], schema: T.StructType
+) -> DataFrame:
+    """A snapshot at batch ``since`` merged with the batches after it.
+
+    Only the newer batches are grouped by key (partition pruning skips the
+    older folders).  Snapshot rows whose key reappears later are dropped by
+    an anti-join against those keys, broadcast when their count allows, so
+    the snapshot itself is read without a shuffle.
+    """
+    recent = stored.where(F.col("batch_id") > F.lit(since))
+    recent_keys = sized_broadcast(recent.select(*key).distinct())
+    cond = [base[k].eqNullSafe(recent_keys[k]) for k in key]
+    kept = base.join(recent_keys, cond, "left_anti")
+    return kept.select(*schema.names).unionByName(merged_view(recent, key).select(*schema.names))
+
+
+def compact(spark: SparkSession, job: SyncJob, schema: T.StructType) -> int | None:
+    """Write the merged copy of a ``merge`` target as a snapshot at its last batch.
+
+    Readers then start from the snapshot and merge only later batches.  The
+    snapshot is written to its own folder before it is logged, so a failed
+    compaction leaves readers on the previous state.  Returns the batch id
+    of the snapshot, or None when there is nothing new to compact.
+    """
+    if job.mode != "merge":
+        raise ValueError("only merge targets are compacted")
+    stored_offset = read_offset(spark, job.offsets)
+    if stored_offset is None:
+        return None
+    current = latest_snapshot(spark, job)
+    if current is not None and current[0] >= stored_offset.batch_id:
+        return None
+    merged = read_target(spark, job, schema)
+    overwrite_parquet(merged, _snapshot_path(job, stored_offset.batch_id))
+    write_batch_partition(spark.range(1).select(F.lit(1).alias("snapshot")), _snapshot_log(job), stored_offset.batch_id)
+    return stored_offset.batch_id
+
+
 def full_refresh(spark: SparkSession, frame: DataFrame, job: SyncJob) -> SyncResult:
     """Rebuild ``job.target`` from the whole of ``frame`` and record the mark.
 

@@ -257,3 +257,26 @@ def run_master_data_sync(spark: SparkSession, root: str, folder: str) -> DataFra
 def master_data_sync(spark: SparkSession, root: str) -> DataFrame:
     """A first daily master-data run from empty state."""
     return run_master_data_sync(spark, root, run_folder(spark, "master_data_sync"))
+
+
+MASTER_DATA_SYNC_SQL = (
+    """
+SELECT 'region' AS job, count(r_regionkey) AS rows, max(r_regionkey) AS mark_key FROM region
+UNION ALL SELECT 'nation', count(n_nationkey), max(n_nationkey) FROM nation
+UNION ALL SELECT 'customer', count(c_custkey), max(c_custkey) FROM customer
+UNION ALL SELECT 'supplier', count(s_suppkey), max(s_suppkey) FROM supplier
+UNION ALL SELECT 'part', count(p_partkey), max(p_partkey) FROM part
+UNION ALL SELECT 'clinician_profile', count(*), max(s_suppkey) FROM ("""
+    + CLINICIAN_PROFILES_SQL
+    + """)
+UNION ALL SELECT 'payer_profile', count(*), max(n_nationkey) FROM ("""
+    + PAYER_PROFILES_SQL
+    + """)
+UNION ALL SELECT 'provider_profile', count(*), max(s_suppkey) FROM ("""
+    + PROVIDER_PROFILES_SQL
+    + """)
+UNION ALL SELECT 'policy_details', count(*), max(o_orderkey) FROM ("""
+    + POLICY_DETAILS_SQL
+    + """)
+"""
+)
