@@ -28,7 +28,10 @@ with a value at or below it, is not read again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -425,12 +428,29 @@ def summary_frame(spark: SparkSession, results: list[SyncResult | tuple[str, str
     )
 
 
-def run_jobs(spark: SparkSession, jobs: list[tuple[SyncJob, DataFrame]]) -> list:
-    """Run syncs one at a time; a failing job is reported and the rest still run."""
-    results = []
-    for job, source in jobs:
+def run_independent(tasks: list[tuple[str, str | None, Callable[[], SyncResult]]], parallelism: int = 4) -> list:
+    """Run independent jobs, up to ``parallelism`` at once; results in task order.
+
+    Each task is ``(job name, tracking column, run)``.  Jobs that touch
+    different targets and offsets share nothing, so they are submitted
+    from a small thread pool and Spark runs their stages side by side.  A
+    failing job is reported as ``(name, tracking, error)``; the others run on.
+    """
+
+    def attempt(task):
+        name, tracking, run = task
         try:
-            results.append(sync_table(spark, source, job))
+            return run()
         except Exception as exc:  # reported in the summary, never fatal to the run
-            results.append((job.name, job.tracking, exc))
-    return results
+            return (name, tracking, exc)
+
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [attempt(t) for t in tasks]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(attempt, tasks))
+
+
+def run_jobs(spark: SparkSession, jobs: list[tuple[SyncJob, DataFrame]], parallelism: int = 1) -> list:
+    """Run syncs (one at a time by default); a failing job is reported and the rest still run."""
+    tasks = [(job.name, job.tracking, partial(sync_table, spark, source, job)) for job, source in jobs]
+    return run_independent(tasks, parallelism)

@@ -18,10 +18,21 @@ detail rows are synced incrementally by order key and merged.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carefold.operators.incremental import SyncJob, full_refresh, read_target, summary_frame, sync_table, tracking_type
+from carefold.operators.incremental import (
+    SyncJob,
+    SyncResult,
+    full_refresh,
+    read_target,
+    run_independent,
+    summary_frame,
+    sync_table,
+    tracking_type,
+)
 from carefold.operators.nesting import distinct_set, struct_of
 from carefold.operators.relational import sized_broadcast
 from carefold.sources.tables import read_table
@@ -223,35 +234,34 @@ MASTER_PROFILES = (
 )
 
 
-def run_master_data_sync(spark: SparkSession, root: str, folder: str) -> DataFrame:
+def run_master_data_sync(spark: SparkSession, root: str, folder: str, parallelism: int = 4) -> DataFrame:
     """One daily pass of the master jobs; one summary row (job, rows, mark_key) each.
 
     Copies and the policy rows are synced by key (merged); the profiles are
-    rebuilt in full.  Each job commits its own offset after its data, and a
-    failing job is reported with NULL figures without stopping the others.
+    rebuilt in full.  The jobs are independent and run several at once;
+    each commits its own offset after its data, and a failing job is
+    reported with NULL figures without stopping the others.
     """
-    results = []
-    for name in MASTER_COPIES:
-        try:
-            source = read_table(spark, root, name)
-            key = source.columns[0]
-            job = SyncJob(name=name, tracking=key, target=f"{folder}/profiles/{name}", offsets=f"{folder}/offsets/{name}",
-                          mode="merge", key=(key,), dedupe=True)
-            results.append(sync_table(spark, source, job))
-        except Exception as exc:  # reported in the summary
-            results.append((name, None, exc))
-    for name, build, tracking in MASTER_PROFILES:
-        try:
-            results.append(refresh_profile(spark, build(spark, root), name, tracking, folder)[0])
-        except Exception as exc:  # reported in the summary
-            results.append((name, tracking, exc))
-    try:
+
+    def copy(name: str) -> SyncResult:
+        source = read_table(spark, root, name)
+        key = source.columns[0]
+        job = SyncJob(name=name, tracking=key, target=f"{folder}/profiles/{name}", offsets=f"{folder}/offsets/{name}",
+                      mode="merge", key=(key,), dedupe=True)
+        return sync_table(spark, source, job)
+
+    def profile(name: str, build, tracking: str) -> SyncResult:
+        return refresh_profile(spark, build(spark, root), name, tracking, folder)[0]
+
+    def policies() -> SyncResult:
         job = SyncJob(name="policy_details", tracking="o_orderkey", target=f"{folder}/profiles/policy_details",
                       offsets=f"{folder}/offsets/policy_details", mode="merge", key=("o_orderkey",))
-        results.append(sync_table(spark, policy_details_source(spark, root), job))
-    except Exception as exc:  # reported in the summary
-        results.append(("policy_details", "o_orderkey", exc))
-    return summary_frame(spark, results).select("job", "rows", "mark_key")
+        return sync_table(spark, policy_details_source(spark, root), job)
+
+    tasks = [(name, None, partial(copy, name)) for name in MASTER_COPIES]
+    tasks += [(name, tracking, partial(profile, name, build, tracking)) for name, build, tracking in MASTER_PROFILES]
+    tasks.append(("policy_details", "o_orderkey", policies))
+    return summary_frame(spark, run_independent(tasks, parallelism)).select("job", "rows", "mark_key")
 
 
 def master_data_sync(spark: SparkSession, root: str) -> DataFrame:

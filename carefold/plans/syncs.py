@@ -10,6 +10,7 @@ state folder and return what a reader of the result sees.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,17 +43,21 @@ class SyncSpec:
         )
 
 
-def run_specs(spark: SparkSession, root: str, specs: list[SyncSpec], folder: str) -> list:
-    """Run each spec as one sync; a failing job is reported and the others still run."""
-    results: list = []
-    for spec in specs:
-        try:
-            source = read_table(spark, root, spec.source)
-            key = spec.key or ((source.columns[0],) if spec.mode == "merge" else ())
-            results.append(sync_table(spark, source, spec.job(folder, key)))
-        except Exception as exc:  # reported in the summary, never fatal to the run
-            results.append((spec.source, spec.tracking, exc))
-    return results
+# Independent syncs submitted at once by the multi-table jobs.
+PARALLEL_SYNCS = 4
+
+
+def run_spec(spark: SparkSession, root: str, spec: SyncSpec, folder: str) -> SyncResult:
+    """One sync of ``spec`` with its target and offsets under ``folder``."""
+    source = read_table(spark, root, spec.source)
+    key = spec.key or ((source.columns[0],) if spec.mode == "merge" else ())
+    return sync_table(spark, source, spec.job(folder, key))
+
+
+def run_specs(spark: SparkSession, root: str, specs: list[SyncSpec], folder: str, parallelism: int = PARALLEL_SYNCS) -> list:
+    """Run each spec as one sync, several at once; a failing job is reported and the others still run."""
+    tasks = [(spec.source, spec.tracking, partial(run_spec, spark, root, spec, folder)) for spec in specs]
+    return inc.run_independent(tasks, parallelism)
 
 
 # --------------------------------------------------------------------------- #

@@ -1,7 +1,8 @@
 """Comparing Spark results with plain SQL run by DuckDB over the same Parquet tables.
 
 Rows are compared as multisets; arrays as sets (order and repeats ignored);
-structs field by field; decimals by value; doubles to 9 significant digits.
+structs field by field; integers and decimals exactly by value; doubles to
+9 significant digits.
 """
 
 from __future__ import annotations
@@ -30,16 +31,17 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def norm(value):
+    """A comparable form: ints and decimals exact, doubles to 9 significant digits."""
     if value is None:
         return None
     if isinstance(value, bool):
         return value
     if isinstance(value, float):
-        return float(f"{value:.9g}")
+        return ("f", float(f"{value:.9g}"))
     if isinstance(value, Decimal):
-        return float(f"{float(value):.9g}") if value == value.to_integral_value() or True else value
+        return ("n", format(value.normalize(), "f"))
     if isinstance(value, int):
-        return float(f"{float(value):.9g}") if abs(value) < 2**53 else value
+        return ("n", str(value))
     if isinstance(value, (dt.datetime, dt.date, str)):
         return value
     if isinstance(value, dict):
