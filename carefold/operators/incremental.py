@@ -36,10 +36,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from carefold.operators.relational import sized_broadcast
 from carefold.sources.parquet import overwrite_parquet, write_batch_partition
+from carefold.sources.workspace import path_exists
 
 MODES = ("replace", "append", "merge")
 
@@ -127,10 +127,9 @@ class Offset:
 
 def read_offset(spark: SparkSession, path: str) -> Offset | None:
     """The newest committed offset at ``path``, or None when there is none."""
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return None
+    stored = spark.read.parquet(path)
     row = (
         stored.orderBy(F.col("batch_id").desc())
         .select("batch_id", F.col("lastwindow").cast("string").alias("mark"), "rows")
@@ -284,10 +283,9 @@ def sync_table(spark: SparkSession, source: DataFrame, job: SyncJob) -> SyncResu
 
 def read_target(spark: SparkSession, job: SyncJob, schema: T.StructType) -> DataFrame:
     """The job's target as readers see it; empty with ``schema`` before any write."""
-    try:
-        stored = spark.read.parquet(job.target)
-    except AnalysisException:
+    if not path_exists(spark, job.target):
         return spark.createDataFrame([], schema)
+    stored = spark.read.parquet(job.target)
     if job.mode == "replace":
         return stored.select(*schema.names)
     if job.mode == "append":
@@ -326,10 +324,9 @@ def _snapshot_log(job: SyncJob) -> str:
 
 def latest_snapshot(spark: SparkSession, job: SyncJob) -> tuple[int, str] | None:
     """The newest committed snapshot of a merge target: (batch id, path)."""
-    try:
-        log = spark.read.parquet(_snapshot_log(job))
-    except AnalysisException:
+    if not path_exists(spark, _snapshot_log(job)):
         return None
+    log = spark.read.parquet(_snapshot_log(job))
     row = log.agg(F.max("batch_id").alias("b")).first()
     if row is None or row["b"] is None:
         return None

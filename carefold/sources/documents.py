@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
+from carefold.sources.workspace import path_exists
 
 # JSON rendering: keep NULL fields, and print timestamps with microseconds
 # (the default keeps only milliseconds).
@@ -55,10 +55,9 @@ def append_documents(df: DataFrame, index_path: str, id_column: str = "doc_id")
 def read_append_index(spark: SparkSession, index_path: str, schema: StructType, id_column: str = "doc_id") -> DataFrame:
     """Read an append index; ``schema`` is the document schema without the id."""
     full = StructType([StructField(id_column, StringType(), True), *schema.fields])
-    try:
-        return spark.read.schema(full).options(**JSON_OPTIONS).json(index_path)
-    except AnalysisException:
+    if not path_exists(spark, index_path):
         return spark.createDataFrame([], full)
+    return spark.read.schema(full).options(**JSON_OPTIONS).json(index_path)
 
 
 def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
@@ -97,10 +96,9 @@ def read_upsert_index(spark: SparkSession, index_path: str, schema: StructType,
     from pyspark.sql.types import IntegerType
 
     full = StructType([*schema.fields, StructField("batch_id", IntegerType(), True)])
-    try:
-        stored = spark.read.schema(full).options(**JSON_OPTIONS).json(index_path)
-    except AnalysisException:
+    if not path_exists(spark, index_path):
         return spark.createDataFrame([], schema)
+    stored = spark.read.schema(full).options(**JSON_OPTIONS).json(index_path)
     newest = stored.groupBy(id_column).agg(F.max("batch_id").alias("batch_id"))
     return stored.join(newest, [id_column, "batch_id"], "left_semi").select(*schema.names)
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 
 def overwrite_parquet(df: DataFrame, path: str) -> None:
@@ -23,12 +22,11 @@ def overwrite_parquet(df: DataFrame, path: str) -> None:
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a stored dataset; a missing one reads as empty with ``schema``."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        if schema is None:
-            raise
+    from carefold.sources.workspace import path_exists
+
+    if schema is not None and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path)
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
