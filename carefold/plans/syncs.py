@@ -315,3 +315,23 @@ def claims_to_index(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "query_to_index")
     query_to_index_run(spark, source, f"{folder}/index", f"{folder}/offsets", "ClaimActivityId", "ClaimActivityId")
     return read_upsert_index(spark, f"{folder}/index", source.schema, "ClaimActivityId")
+
+
+def stored_facility_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Sync the facility list, then open its stored copy as the facility dimension."""
+    from carefold.plans import erx
+
+    folder = run_folder(spark, "parquet_profile_scan")
+    spec = STATIC_SPECS[1]
+    source = read_table(spark, root, spec.source)
+    job = spec.job(folder, (source.columns[0],))
+    sync_table(spark, source, job)
+    return erx.facility_dim(read_target(spark, job, source.schema))
+
+
+STORED_FACILITY_DIMENSION_SQL = """
+SELECT ProviderID AS FacilityProviderID, Pkey AS PkeyFacility, FacilityName, FacilityLicenseTypeKey, FacilityID,
+       FacilityPhone, FacilityEmail, FacilityCategory, FacilitySpecialization, FacilityRegion,
+       CreatedDateTime AS FacilityCreatedDateTime, LastEditDateTime AS FacilityLastEditDateTime
+FROM facility_master WHERE LastEditDateTime IS NOT NULL
+"""
