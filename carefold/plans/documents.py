@@ -148,3 +148,38 @@ def run_scheduled_jobs(spark: SparkSession, root: str, folder: str) -> DataFrame
 def scheduled_jobs_once(spark: SparkSession, root: str) -> DataFrame:
     """One scheduled pass from empty state (no offsets, copies or indexes)."""
     return run_scheduled_jobs(spark, root, run_folder(spark, "scheduled_jobs_once"))
+
+
+SCHEDULED_JOBS_ONCE_SQL = (
+    """
+WITH
+clin AS (SELECT * FROM clinician_master WHERE LastEditDateTime IS NOT NULL),
+fac AS (SELECT * FROM facility_master WHERE LastEditDateTime IS NOT NULL),
+drug AS (SELECT * FROM drug_master WHERE LastEditedDatetime IS NOT NULL),
+erx_docs AS (
+  SELECT count(DISTINCT r.RXId) AS n
+  FROM erx_activities a
+  JOIN erx_requests r ON a.ErxId = r.RXId
+  JOIN request_diagnoses g ON g.Source = 'eRx' AND g.RequestId = r.RXId
+  JOIN clin c ON r.Clinician = c.ClinicianID
+  JOIN lookup_codes p ON p.Lookup = 'payer' AND r.PayerID = p.Code
+  JOIN fac f ON r.SenderId = f.ProviderID
+  JOIN drug d ON a.ActivityCode = d.DrugCode
+  JOIN lookup_codes dr ON dr.Lookup = 'denial_reason' AND a.AuthDenialCode = dr.Code
+  JOIN icd_ranges i ON g.DiagnosisCode >= i.RangeStart AND g.DiagnosisCode <= i.RangeEnd
+  WHERE a.eRxAuthorizationActivityId IS NOT NULL),
+pr_docs AS (SELECT count(*) AS n FROM ("""
+    + prior_requests.PRIOR_REQUEST_DOCUMENTS_SQL
+    + """))
+SELECT 'clinician_master' AS job, count(LastEditDateTime) AS rows, CAST(NULL AS BIGINT) AS documents,
+       max(LastEditDateTime) AS mark_ts, CAST(NULL AS BIGINT) AS mark_key FROM clinician_master
+UNION ALL SELECT 'facility_master', count(LastEditDateTime), NULL, max(LastEditDateTime), NULL FROM facility_master
+UNION ALL SELECT 'drug_master', count(LastEditedDatetime), NULL, max(LastEditedDatetime), NULL FROM drug_master
+UNION ALL SELECT 'icd_ranges', count(Pkey), NULL, NULL, max(Pkey) FROM icd_ranges
+UNION ALL SELECT 'lookup_codes', count(Pkey), NULL, NULL, max(Pkey) FROM lookup_codes
+UNION ALL SELECT 'prior_request_documents', count(CreatedOn), (SELECT n FROM pr_docs), max(CreatedOn), NULL
+  FROM prior_requests
+UNION ALL SELECT 'erx_documents', count(eRxAuthorizationActivityId), (SELECT n FROM erx_docs), NULL,
+  max(eRxAuthorizationActivityId) FROM erx_activities
+"""
+)
