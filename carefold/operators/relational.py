@@ -28,12 +28,12 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def sized_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``dim`` with a broadcast hint if it has at most ``limit`` rows.
 
-    The count runs on the dimension as projected and filtered by the caller
-    and stops after ``limit + 1`` rows, so checking a large input costs no
-    more than reading that many rows.  Larger inputs are returned unchanged,
-    and the planner falls back to a sort-merge (or adaptive) join.
+    The count runs on the dimension as projected and filtered by the caller,
+    as a distributed partial count (no column is read beyond what the
+    filters need).  Larger inputs are returned unchanged, and the planner
+    falls back to a sort-merge (or adaptive) join.
     """
-    return F.broadcast(dim) if dim.limit(limit + 1).count() <= limit else dim
+    return F.broadcast(dim) if dim.count() <= limit else dim
 
 
 def anti_join_keep_nulls(df: DataFrame, excluded: DataFrame, key: str, excluded_key: str | None = None) -> DataFrame:
