@@ -45,5 +45,7 @@ def sf0001(data_dir):
 
 
 @pytest.fixture()
-def scratch():
-    return tempfile.mkdtemp(prefix="carefold-test-run-")
+def scratch(spark):
+    from carefold.sources.workspace import run_folder
+
+    return run_folder(spark, "test")
