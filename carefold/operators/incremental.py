@@ -31,7 +31,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -446,8 +445,3 @@ def run_independent(tasks: list[tuple[str, str | None, Callable[[], SyncResult]]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(attempt, tasks))
 
-
-def run_jobs(spark: SparkSession, jobs: list[tuple[SyncJob, DataFrame]], parallelism: int = 1) -> list:
-    """Run syncs (one at a time by default); a failing job is reported and the rest still run."""
-    tasks = [(job.name, job.tracking, partial(sync_table, spark, source, job)) for job, source in jobs]
-    return run_independent(tasks, parallelism)

@@ -31,11 +31,6 @@ JSON_OPTIONS = {
 }
 
 
-def to_json_column(df: DataFrame, name: str = "json") -> DataFrame:
-    """Add ``name``: the whole row as the text of one JSON object."""
-    return df.withColumn(name, F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS))
-
-
 def _observed_count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("documents")), obs

@@ -9,20 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Fixed-size dimension tables: master lists and code sets.
-DIMENSIONS = ("clinician_master", "facility_master", "drug_master", "icd_ranges", "lookup_codes")
-
-# Transaction tables that grow with the business.
-TRANSACTIONS = (
-    "prior_requests",
-    "prior_request_activities",
-    "prior_authorization_activities",
-    "erx_requests",
-    "erx_activities",
-    "request_diagnoses",
-    "claim_activities",
-)
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
