@@ -5,8 +5,8 @@ helpers here add what the plain call lacks:
 
 * ``sized_broadcast`` broadcasts a dimension only after checking its row
   count, and otherwise leaves the join to a shuffle;
-* ``anti_join_keep_nulls`` keeps rows with a NULL key without sending them
-  all to one shuffle partition;
+* ``anti_join_keep_nulls`` and ``left_join_skipping_nulls`` keep rows with a
+  NULL key without sending them all to one shuffle partition;
 * ``range_join`` matches codes to inclusive text ranges through an equi-join
   on the code's first character instead of a nested loop over every pair;
 * ``priority_union`` keeps, per id, the rows of the best source holding it.
@@ -50,6 +50,20 @@ def anti_join_keep_nulls(df: DataFrame, excluded: DataFrame, key: str, excluded_
     return with_key.unionByName(df.where(F.col(key).isNull()))
 
 
+def left_join_skipping_nulls(df: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on equal ``keys``, with rows holding a NULL key kept out of the shuffle.
+
+    A NULL key matches nothing, so those rows only need NULLs for
+    ``other``'s columns.  Sent through the join they would all hash to one
+    shuffle partition; here they bypass it.
+    """
+    has_keys = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    joined = df.where(has_keys).join(other, keys, "left")
+    added = [f for f in other.schema.fields if f.name not in keys]
+    unmatched = df.where(~has_keys).select(*df.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in added])
+    return joined.unionByName(unmatched)
+
+
 def keep_codes(df: DataFrame, column: str, codes) -> DataFrame:
     """Rows whose ``column`` equals one of ``codes`` exactly; NULL never passes.
 

@@ -60,3 +60,15 @@ def test_keep_codes_list_or_frame(spark):
     codes = spark.createDataFrame([("A",), ("A",), (None,)], "c string")
     assert sorted(r.code for r in keep_codes(df, "code", codes).collect()) == ["A", "A"]
     assert sorted(r.code for r in keep_codes(df, "code", ["B", "A", "B"]).collect()) == ["A", "A", "B"]
+
+
+def test_left_join_skipping_nulls_equals_left_join(spark):
+    from carefold.operators.relational import left_join_skipping_nulls
+
+    left = spark.createDataFrame(
+        [(1, "a", "x"), (2, None, "x"), (3, "a", None), (4, None, None), (5, "b", "y"), (5, "b", "y")], "id int, k1 string, k2 string"
+    )
+    right = spark.createDataFrame([("a", "x", 10), ("a", "x", 11), (None, None, 12), ("b", "y", None)], "k1 string, k2 string, v int")
+    got = sorted((tuple(r) for r in left_join_skipping_nulls(left, right, ["k1", "k2"]).select("id", "k1", "k2", "v").collect()), key=repr)
+    plain = sorted((tuple(r) for r in left.join(right, ["k1", "k2"], "left").select("id", "k1", "k2", "v").collect()), key=repr)
+    assert got == plain
