@@ -138,6 +138,8 @@ def test_unknown_denial_code_drops_the_prescription(spark):
     diags = spark.createDataFrame([(1, "eRx", "A01", "Principal")], DIAG)
     acts = spark.createDataFrame([activity(1, 11, 501, denial=None)], ERX_ACT)
     assert erx.build_erx_documents(requests, acts, diags, erx_dims(spark)).count() == 0
+    (doc,) = erx.build_erx_documents(requests, acts, diags, erx_dims(spark), denial_join="left").collect()
+    assert doc.eRXActivitiesDetails[0].DenialReasonDescription is None
     acts = spark.createDataFrame([activity(1, 11, 501)], ERX_ACT)
     assert erx.build_erx_documents(requests, acts, diags, erx_dims(spark)).count() == 1
 
