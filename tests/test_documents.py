@@ -202,3 +202,26 @@ def test_offsets_of_document_feeds_commit_after_writes(spark, sf0001):
     again, none = documents.prior_request_document_feed(spark, sf0001, folder)
     assert result.rows > 0 and written > 0 and (again.rows, none) == (0, 0)
     assert inc.read_offset(spark, documents.prior_request_document_job(folder).offsets).mark == result.mark
+
+
+def test_documents_do_not_depend_on_input_partitioning(spark, sf0001):
+    """Documents are equal, arrays included, however the inputs are split and ordered."""
+    from pyspark.sql import functions as F
+
+    def tables(shuffled: bool):
+        names = ("erx_requests", "erx_activities", "request_diagnoses")
+        frames = [spark.read.parquet(f"{sf0001}/{n}.parquet") for n in names]
+        if shuffled:
+            frames = [f.repartition(7, F.rand(seed=3)).orderBy(F.rand(seed=5)) for f in frames]
+        return frames
+
+    plain = erx.build_erx_documents(*tables(False), erx.dimensions(spark, sf0001))
+    shuffled = erx.build_erx_documents(*tables(True), erx.dimensions(spark, sf0001))
+    assert sorted(plain.collect()) == sorted(shuffled.collect())
+    pr = prior_requests.prior_request_documents(spark, sf0001)
+    sources = prior_requests.prior_request_sources(spark, sf0001)
+    sources = {k: v.repartition(5, F.rand(seed=11)) for k, v in sources.items()}
+    requests = spark.read.parquet(f"{sf0001}/prior_requests.parquet").where(F.col("CreatedOn").isNotNull()).repartition(3)
+    again = prior_requests.build_prior_request_documents(requests, **sources)
+    key = lambda r: repr(tuple(r))
+    assert sorted(pr.collect(), key=key) == sorted(again.collect(), key=key)
