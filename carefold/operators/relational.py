@@ -25,15 +25,17 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def sized_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def sized_broadcast(dim: DataFrame, limit: int | None = None) -> DataFrame:
     """``dim`` with a broadcast hint if it has at most ``limit`` rows.
 
+    ``limit`` defaults to ``BROADCAST_ROW_LIMIT``, read at call time.
     The count runs on the dimension as projected and filtered by the caller,
     as a distributed partial count (no column is read beyond what the
     filters need).  Larger inputs are returned unchanged, and the planner
     falls back to a sort-merge (or adaptive) join.
     """
-    return F.broadcast(dim) if dim.count() <= limit else dim
+    bound = BROADCAST_ROW_LIMIT if limit is None else limit
+    return F.broadcast(dim) if dim.count() <= bound else dim
 
 
 def anti_join_keep_nulls(df: DataFrame, excluded: DataFrame, key: str, excluded_key: str | None = None) -> DataFrame:
