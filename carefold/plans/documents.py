@@ -128,15 +128,23 @@ def run_scheduled_jobs(spark: SparkSession, root: str, folder: str) -> DataFrame
         rows.append((r.job, r.rows, written, r.mark, r.temporal))
     except Exception:  # reported with NULL figures
         rows.append(("prior_request_documents", None, None, None, None))
+    dims: dict[str, DataFrame] = {}
     try:
+        # The copies are read merge-on-read; the dimensions built from them
+        # are small and each is used twice (size check, then broadcast), so
+        # they are cached for this job and released after it.
         copies = {name: read_target(spark, job, schema) for name, (job, schema) in static_jobs.items()}
+        dims = {name: dim.persist() for name, dim in erx.dimensions_from(copies).items()}
         r, written = run_erx_documents(
             spark, read_table(spark, root, "erx_activities"), read_table(spark, root, "erx_requests"),
-            read_table(spark, root, "request_diagnoses"), erx.dimensions_from(copies), erx_document_job(folder),
+            read_table(spark, root, "request_diagnoses"), dims, erx_document_job(folder),
         )
         rows.append((r.job, r.rows, written, r.mark, r.temporal))
     except Exception:  # reported with NULL figures
         rows.append(("erx_documents", None, None, None, None))
+    finally:
+        for dim in dims.values():
+            dim.unpersist()
     out = spark.createDataFrame(rows, SUMMARY_COLUMNS)
     return out.select(
         "job", "rows", "documents",
