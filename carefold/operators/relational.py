@@ -14,6 +14,7 @@ helpers here add what the plain call lacks:
 
 from __future__ import annotations
 
+import weakref
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,12 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+# Row counts of dimensions already checked, per DataFrame object: a dimension
+# joined twice in one plan is counted once, and a dimension read again (a new
+# object) is checked again.
+_counted: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
 def sized_broadcast(dim: DataFrame, limit: int | None = None) -> DataFrame:
     """``dim`` with a broadcast hint if it has at most ``limit`` rows.
 
@@ -35,7 +42,10 @@ def sized_broadcast(dim: DataFrame, limit: int | None = None) -> DataFrame:
     falls back to a sort-merge (or adaptive) join.
     """
     bound = BROADCAST_ROW_LIMIT if limit is None else limit
-    return F.broadcast(dim) if dim.count() <= bound else dim
+    rows = _counted.get(dim)
+    if rows is None:
+        rows = _counted[dim] = dim.count()
+    return F.broadcast(dim) if rows <= bound else dim
 
 
 def anti_join_keep_nulls(df: DataFrame, excluded: DataFrame, key: str, excluded_key: str | None = None) -> DataFrame:
