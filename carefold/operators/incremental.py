@@ -32,6 +32,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -442,6 +443,8 @@ def run_independent(tasks: list[tuple[str, str | None, Callable[[], SyncResult]]
 
     if parallelism <= 1 or len(tasks) <= 1:
         return [attempt(t) for t in tasks]
+    # The wrapper gives each pool thread the caller's Spark local properties
+    # (job group, scheduler pool, description).
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return list(pool.map(attempt, tasks))
+        return list(pool.map(inheritable_thread_target(attempt), tasks))
 

@@ -26,7 +26,8 @@ from carefold.sources.workspace import run_folder
 class SyncSpec:
     """A sync described as data: source table, tracking column, target and mode.
 
-    ``key`` defaults to the source's first column for ``merge`` mode.
+    ``key`` defaults to the source's first column for ``merge`` mode;
+    ``compact_every`` compacts a merged copy after every n-th batch.
     """
 
     source: str
@@ -34,12 +35,13 @@ class SyncSpec:
     mode: str = "merge"
     key: tuple[str, ...] = ()
     dedupe: bool = True
+    compact_every: int = 0
 
     def job(self, folder: str, key: tuple[str, ...]) -> SyncJob:
         return SyncJob(
             name=self.source, tracking=self.tracking, target=f"{folder}/profiles/{self.source}",
             offsets=f"{folder}/offsets/{self.source}", mode=self.mode, key=key,
-            dedupe=self.dedupe and self.mode == "merge",
+            dedupe=self.dedupe and self.mode == "merge", compact_every=self.compact_every,
         )
 
 
