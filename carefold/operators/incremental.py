@@ -425,7 +425,9 @@ def summary_frame(spark: SparkSession, results: list[SyncResult | tuple[str, str
     )
 
 
-def run_independent(tasks: list[tuple[str, str | None, Callable[[], SyncResult]]], parallelism: int = 4) -> list:
+def run_independent(
+    spark: SparkSession, tasks: list[tuple[str, str | None, Callable[[], SyncResult]]], parallelism: int = 4
+) -> list:
     """Run independent jobs, up to ``parallelism`` at once; results in task order.
 
     Each task is ``(job name, tracking column, run)``.  Jobs that touch
@@ -444,7 +446,7 @@ def run_independent(tasks: list[tuple[str, str | None, Callable[[], SyncResult]]
     if parallelism <= 1 or len(tasks) <= 1:
         return [attempt(t) for t in tasks]
     # The wrapper gives each pool thread the caller's Spark local properties
-    # (job group, scheduler pool, description).
+    # (job group, scheduler pool, description) and session tags.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return list(pool.map(inheritable_thread_target(attempt), tasks))
+        return list(pool.map(inheritable_thread_target(spark)(attempt), tasks))
 

@@ -261,7 +261,7 @@ def run_master_data_sync(spark: SparkSession, root: str, folder: str, parallelis
     tasks = [(name, None, partial(copy, name)) for name in MASTER_COPIES]
     tasks += [(name, tracking, partial(profile, name, build, tracking)) for name, build, tracking in MASTER_PROFILES]
     tasks.append(("policy_details", "o_orderkey", policies))
-    return summary_frame(spark, run_independent(tasks, parallelism)).select("job", "rows", "mark_key")
+    return summary_frame(spark, run_independent(spark, tasks, parallelism)).select("job", "rows", "mark_key")
 
 
 def master_data_sync(spark: SparkSession, root: str) -> DataFrame:

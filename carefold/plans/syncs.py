@@ -59,7 +59,7 @@ def run_spec(spark: SparkSession, root: str, spec: SyncSpec, folder: str) -> Syn
 def run_specs(spark: SparkSession, root: str, specs: list[SyncSpec], folder: str, parallelism: int = PARALLEL_SYNCS) -> list:
     """Run each spec as one sync, several at once; a failing job is reported and the others still run."""
     tasks = [(spec.source, spec.tracking, partial(run_spec, spark, root, spec, folder)) for spec in specs]
-    return inc.run_independent(tasks, parallelism)
+    return inc.run_independent(spark, tasks, parallelism)
 
 
 # --------------------------------------------------------------------------- #
