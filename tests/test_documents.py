@@ -225,3 +225,25 @@ def test_documents_do_not_depend_on_input_partitioning(spark, sf0001):
     again = prior_requests.build_prior_request_documents(requests, **sources)
     key = lambda r: repr(tuple(r))
     assert sorted(pr.collect(), key=key) == sorted(again.collect(), key=key)
+
+
+def test_json_export_round_trips_the_documents(spark, sf0001):
+    """Exported documents read back with their schema equal the documents, nested fields included."""
+    from carefold.sources.documents import JSON_OPTIONS
+
+    docs = erx.erx_documents(spark, sf0001)
+    path = f"{run_folder(spark, 'json-round-trip')}/docs"
+    sink.export_json_lines(docs, path)
+    back = spark.read.schema(docs.schema).options(**JSON_OPTIONS).json(path)
+    assert back.count() == docs.count() > 0
+    assert back.exceptAll(docs).count() == 0 and docs.exceptAll(back).count() == 0
+    lines = sink.read_json_lines(spark, path, "RXId")
+    assert lines.select("RXId").exceptAll(docs.select("RXId")).count() == 0
+
+
+def test_append_index_returns_the_rows_written(spark, sf0001):
+    rows = spark.read.parquet(f"{sf0001}/erx_requests.parquet")
+    index = f"{run_folder(spark, 'append-round-trip')}/index"
+    sink.append_documents(rows, index)
+    back = sink.read_append_index(spark, index, rows.schema).drop("doc_id")
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
