@@ -281,11 +281,20 @@ def sync_table(spark: SparkSession, source: DataFrame, job: SyncJob) -> SyncResu
     return SyncResult(job.name, job.tracking, batch.rows, batch.upper, is_temporal(batch.dtype), batch.batch_id, True)
 
 
-def read_target(spark: SparkSession, job: SyncJob, schema: T.StructType) -> DataFrame:
-    """The job's target as readers see it; empty with ``schema`` before any write."""
+def read_target(
+    spark: SparkSession, job: SyncJob, schema: T.StructType, restrict: DataFrame | None = None
+) -> DataFrame:
+    """The job's target as readers see it; empty with ``schema`` before any write.
+
+    ``restrict`` (a frame of values of some target columns) keeps only the
+    rows matching one of its rows, applied before a merge: a reader that
+    needs a few groups, such as the rows of the prescriptions a batch
+    touched, then merges those rows only.  It must name columns whose
+    value never differs between versions of a key.
+    """
     if not path_exists(spark, job.target):
         return spark.createDataFrame([], schema)
-    stored = spark.read.parquet(job.target)
+    stored = _restricted(spark.read.parquet(job.target), restrict)
     if job.mode == "replace":
         return stored.select(*schema.names)
     if job.mode == "append":
@@ -293,7 +302,14 @@ def read_target(spark: SparkSession, job: SyncJob, schema: T.StructType) -> Data
     snapshot = latest_snapshot(spark, job)
     if snapshot is None:
         return merged_view(stored, list(job.key)).select(*schema.names)
-    return _merged_since(spark, spark.read.parquet(snapshot[1]), stored, snapshot[0], list(job.key), schema)
+    base = _restricted(spark.read.parquet(snapshot[1]), restrict)
+    return _merged_since(spark, base, stored, snapshot[0], list(job.key), schema)
+
+
+def _restricted(df: DataFrame, restrict: DataFrame | None) -> DataFrame:
+    if restrict is None:
+        return df
+    return df.join(sized_broadcast(restrict.distinct()), restrict.columns, "left_semi")
 
 
 def merged_view(stored: DataFrame, key: list[str]) -> DataFrame:
