@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from carefold.operators import incremental as inc
 from carefold.operators.incremental import SyncJob, SyncResult, read_target
+from carefold.operators.relational import sized_broadcast
 from carefold.plans import erx, prior_requests, syncs
 from carefold.sources.documents import append_documents, export_json_lines, read_json_lines, upsert_documents
 from carefold.sources.tables import read_table
@@ -63,15 +64,22 @@ def run_erx_documents(
     dims: dict[str, DataFrame],
     job: SyncJob,
 ) -> tuple[SyncResult, int | None]:
-    """One run of the e-prescription feed; returns the sync result and documents written."""
+    """One run of the e-prescription feed; returns the sync result and documents written.
+
+    Every prescription with an activity authorized in this batch is rebuilt
+    whole (all its authorized activities, all its diagnoses) and upserted.
+    """
     authorized = erx.authorized(activities)
     batch = inc.plan_batch(spark, authorized, job)
     if batch.rows == 0:
         return SyncResult(job.name, job.tracking, 0, None, False, None, False), 0
-    changed = inc.delta_rows(authorized, job, batch).select(F.col("ErxId").alias("RXId")).distinct()
-    touched = changed.join(requests, "RXId", "inner")
+    # The prescriptions this batch touched; a run's work then follows them,
+    # not the whole history of requests, activities and diagnoses.
+    changed = sized_broadcast(inc.delta_rows(authorized, job, batch).select(F.col("ErxId").alias("RXId")).distinct())
+    touched = requests.join(changed, "RXId", "left_semi")
     whole = authorized.join(changed.withColumnRenamed("RXId", "ErxId"), "ErxId", "left_semi")
-    docs = erx.build_erx_documents(touched, whole, diagnoses, dims)
+    their_diagnoses = diagnoses.join(changed.withColumnRenamed("RXId", "RequestId"), "RequestId", "left_semi")
+    docs = erx.build_erx_documents(touched, whole, their_diagnoses, dims)
     written = upsert_documents(docs, job.target, "RXId", "RXId", batch.batch_id)
     inc.commit_batch(spark, job, batch)
     return SyncResult(job.name, job.tracking, batch.rows, batch.upper, False, batch.batch_id, True), written
