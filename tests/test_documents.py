@@ -247,3 +247,13 @@ def test_append_index_returns_the_rows_written(spark, sf0001):
     sink.append_documents(rows, index)
     back = sink.read_append_index(spark, index, rows.schema).drop("doc_id")
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+
+
+def test_restricted_sources_give_the_same_documents(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    requests = spark.read.parquet(f"{sf0001}/prior_requests.parquet").where(F.col("CreatedOn") > F.lit("2021-01-01").cast("timestamp_ntz"))
+    sources = prior_requests.prior_request_sources(spark, sf0001)
+    full = prior_requests.build_prior_request_documents(requests, **sources)
+    cut = prior_requests.build_prior_request_documents(requests, **prior_requests.sources_for(requests, sources))
+    assert full.count() > 0 and full.exceptAll(cut).count() == 0 and cut.exceptAll(full).count() == 0
