@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.llm.expressions import covered_words, let, spaced_words
-from carefold.llm.storage import written
+from carefold.llm.storage import without_ids, written
 from carefold.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -173,8 +173,7 @@ def quality_report(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
 def good_documents(documents: DataFrame) -> DataFrame:
     """The documents that the rules keep, all columns as they were."""
-    rejected = quality_report(documents).where(~F.col("kept")).select(F.col("doc_id").alias("rejected_id"))
-    return documents.join(rejected, F.col("doc_id").eqNullSafe(F.col("rejected_id")), "left_anti")
+    return without_ids(documents, quality_report(documents).where(~F.col("kept")).select("doc_id"))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

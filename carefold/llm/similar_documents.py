@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carefold.llm.storage import written
+from carefold.llm.storage import without_ids, written
 from carefold.llm.word_hashes import hashed_words, run_hashes
 from carefold.operators.relational import sized_broadcast
 from carefold.sources.tables import read_table
@@ -238,8 +238,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
     """The documents with all but the first of each near-duplicate group removed, all columns as they were."""
-    others = similar_groups(documents).where("doc_id != component_id").select(F.col("doc_id").alias("other_id"))
-    return documents.join(others, F.col("doc_id") == F.col("other_id"), "left_anti")
+    return without_ids(documents, similar_groups(documents).where("doc_id != component_id").select("doc_id"))
 
 
 def documents_in_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from carefold.operators.relational import sized_broadcast
 from carefold.sources.workspace import run_folder
 
 
@@ -17,3 +19,9 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = run_folder(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not in the only column of ``ids``, all columns as they were."""
+    dropped = written(ids.toDF("dropped_id"), "dropped-ids")
+    return documents.join(sized_broadcast(dropped), F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
