@@ -27,8 +27,9 @@ from carefold.sources.tables import read_table
 
 SHINGLE = 5
 PERCENT = 80  # least share of the union that two documents have in common
+PARITIES = 8  # longs of 64 bits
 RARE = 16  # documents with a shingle up to which it is indexed alone
-STARS = 2  # rounds that compare each document with one other
+STARS = 2  # rounds that compare each document with one of a larger group
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -37,13 +38,23 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(run_hashes(words, min(SHINGLE, max(1, len(words)))))
 
 
+def parities(values: np.ndarray) -> np.ndarray:
+    """Whether the number of shingles is odd in each of 512 hash classes, as bits.
+
+    Every difference between two sets changes one bit, so the bits that differ
+    are never more than the differences.
+    """
+    odd = np.bincount(values % (64 * PARITIES), minlength=64 * PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _lists(values: list[np.ndarray]) -> pa.ListArray:
     offsets = np.cumsum([0, *map(len, values)])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *values])))
 
 
 def shingle_sets(documents: DataFrame, whole: bool) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``content`` (equal for equal sets) and ``shingles``: all, or the extended prefix."""
+    """``doc_id``, ``n_shingles``, ``content`` (equal for equal sets), ``parities`` and ``shingles``: all, or the extended prefix."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,15 +63,16 @@ def shingle_sets(documents: DataFrame, whole: bool) -> DataFrame:
                 sets = [shingles(text) for text in part["text"].to_pylist()]
                 content = [xxhash.xxh3_128_hexdigest(s.tobytes()) for s in sets]
                 sizes = [len(s) for s in sets]
+                bits = _lists([parities(s) for s in sets])
                 if not whole:
                     sets = [s[: len(s) - -(-len(s) * PERCENT // 100) + len(s) // 20 + 1] for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(content), _lists(sets)],
-                    ["doc_id", "n_shingles", "content", "shingles"],
+                    [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(content), bits, _lists(sets)],
+                    ["doc_id", "n_shingles", "content", "parities", "shingles"],
                 )
 
     return documents.select("doc_id", "text").mapInArrow(
-        hashed, "doc_id long, n_shingles long, content string, shingles array<long>"
+        hashed, "doc_id long, n_shingles long, content string, parities array<long>, shingles array<long>"
     )
 
 
@@ -182,6 +194,25 @@ def _labelled(labels: DataFrame, links: DataFrame) -> DataFrame:
     return written(merged.select("doc_id", F.coalesce("root", "label").alias("label")), "labels")
 
 
+def _with_larger_group(signatures: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """A pair ``a``, ``b`` for each document that shares a signature with a larger group than its own.
+
+    ``b`` is the document of such groups that it meets under most signatures.  On the
+    first turn each signature offers the document that has most in common with all
+    others, which is likely the original of its copies; later any of the largest group.
+    """
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    members = signatures.join(labels.join(sizes, "label"), "doc_id")
+    if turn == 0:
+        weights = signatures.groupBy("doc_id").agg(F.sum("holders").alias("order"))
+        members = members.join(weights, "doc_id")
+    else:
+        members = members.withColumn("order", F.xxhash64("doc_id", "signature", F.lit(turn)))
+    offered = members.groupBy("signature").agg(F.max(F.struct("size", "order", "doc_id", "label")).alias("hub"))
+    met = members.join(offered, "signature").where("label != hub.label").groupBy(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))
+    return met.count().groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
+
+
 def similar_groups(documents: DataFrame) -> DataFrame:
     """The near-duplicate group of every document: ``doc_id``, ``n_shingles``, ``component_id``.
 
@@ -189,7 +220,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     either has; a group is all that links reach, named by its smallest id.  A document
     without words is alone.  Ids must be distinct integers.
     """
-    everything = written(shingle_sets(documents, whole=False), "shingle-prefixes")
+    everything = written(shingle_sets(documents, whole=False).drop("parities"), "shingle-prefixes")
     filled = everything.where("n_shingles > 0")
     firsts = filled.groupBy("content").agg(F.min("doc_id").alias("first"))
     classes = written(filled.select("doc_id", "content").join(firsts, "content").select("doc_id", "first"), "equal-sets")
@@ -199,33 +230,40 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     met = written(_prefix_rows(distinct), "shared-shingles")
     enough = met.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.max("need").alias("need")).where("n >= need")
     texts = documents.select("doc_id", "text").join(sized_broadcast(written(enough.select("doc_id"), "candidates")), "doc_id", "left_semi")
-    sets = written(shingle_sets(texts, whole=True).select("doc_id", "n_shingles", "shingles"), "shingle-sets")
+    sets = written(shingle_sets(texts, whole=True).drop("content"), "shingle-sets")
 
-    # A document with more shingles of its own than similar sets differ in has no partner.
-    own = sets.select("doc_id", F.explode("shingles").alias("s")).groupBy("s").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"))
-    own = own.where("n = 1").groupBy(F.col("doc_id").alias("owner")).agg(F.count(F.lit(1)).alias("n_own"))
-    sets = sets.join(own, F.col("doc_id") == F.col("owner"), "left")
-    sets = written(sets.where(F.coalesce("n_own", F.lit(0)) * 100 <= F.col("n_shingles") * (100 - PERCENT)).drop("owner", "n_own"), "shingle-sets")
+    # Similar sets differ in a ninth of their sizes' sum at most, and shingles of a document's own
+    # are differences: ``room`` is what they leave of its ninth, and a pair needs 0 or more in sum.
+    own = sets.select("doc_id", F.explode("shingles").alias("s")).groupBy("s").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("owner"))
+    own = own.where("n = 1").groupBy("owner").agg(F.count(F.lit(1)).alias("n_own"))
+    sets = sets.join(own, F.col("doc_id") == F.col("owner"), "left").withColumn("n_own", F.coalesce("n_own", F.lit(0)))
+    sets = sets.where(F.col("n_own") * 100 <= F.col("n_shingles") * (100 - PERCENT))
+    sets = sets.withColumn("room", (100 - PERCENT) * F.col("n_shingles") - (100 + PERCENT) * F.col("n_own"))
+    sets = written(sets.select("doc_id", "n_shingles", "shingles", "room", "parities"), "shingle-sets")
 
     shared = _shared(met.join(sets.select("doc_id"), "doc_id", "left_semi"), "shingle")
     rare = shared.where(F.col("holders") <= RARE).select("doc_id", F.col("shingle").alias("signature"))
     frequent = shared.where(F.col("holders") > RARE).select("doc_id").distinct()
     combined = _combinations(sets.join(frequent, "doc_id", "left_semi"))
-    signatures = written(_shared(rare.unionByName(combined), "signature").select("doc_id", "signature"), "signatures")
+    signatures = written(_shared(rare.unionByName(combined), "signature"), "signatures")
 
     labels = sets.select("doc_id", F.col("doc_id").alias("label"))
-    for _ in range(STARS):
-        members = signatures.join(labels, "doc_id")
-        smallest = members.groupBy("signature").agg(F.min(F.struct("label", "doc_id")).alias("least"))
-        pairs = members.join(smallest, "signature").where("label != least.label").groupBy(F.col("doc_id").alias("a"), F.col("least.doc_id").alias("b")).count()
-        best = pairs.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
-        labels = _labelled(labels, _verified(written(best, "pairs"), sets))
-
-    members = signatures.join(labels, "doc_id")
+    for turn in range(STARS):
+        pairs = written(_with_larger_group(signatures, labels, turn), "pairs")
+        labels = _labelled(labels, _verified(pairs, sets))
+
+    members = signatures.join(labels, "doc_id").join(sets.select("doc_id", "n_shingles", "room", "parities"), "doc_id")
     open_ones = members.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    members = written(members.join(open_ones.select("signature"), "signature"), "open-signatures")
-    other = members.select("signature", F.col("doc_id").alias("b"), F.col("label").alias("label_b"))
-    pairs = members.withColumnRenamed("doc_id", "a").join(other, "signature").where("label < label_b").select("a", "b").distinct()
+    members = members.join(open_ones.select("signature"), "signature")
+    members = written(members.select("signature", "doc_id", "label", "n_shingles", "room", "parities"), "open-signatures")
+    roomy = members.where("room >= 0").toDF("signature", "a", "label_a", "n_a", "room_a", "parities_a")
+    other = members.toDF("signature", "b", "label_b", "n_b", "room_b", "parities_b")
+    differences = " + ".join(f"bit_count(parities_a[{i}] ^ parities_b[{i}])" for i in range(PARITIES))
+    possible = F.expr(
+        "label_a != label_b AND room_a + room_b >= 0 AND (room_b < 0 OR a < b)"
+        f" AND {100 + PERCENT} * ({differences}) <= {100 - PERCENT} * (n_a + n_b)"
+    )
+    pairs = roomy.join(other, "signature").where(possible).select("a", "b").distinct()
     labels = _labelled(labels, _verified(written(pairs, "pairs"), sets))
 
     by_document = classes.join(labels.withColumnRenamed("doc_id", "first"), "first", "left").select(
