@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Rendering of timestamps in documents: 24-hour clock, fraction dropped.
-DOCUMENT_TIME_FORMAT = "yyyy/MM/dd HH:mm:ss"
 
 # Licensing regulators whose pricing rule differs from the default.
 PACK_PRICED_REGULATOR = "DHA"
@@ -27,8 +25,12 @@ def to_double(col) -> Column:
 
 
 def format_timestamp(col) -> Column:
-    """``yyyy/MM/dd HH:mm:ss`` text; the fraction of a second is dropped, not rounded."""
-    return F.date_format(_c(col), DOCUMENT_TIME_FORMAT)
+    """``yyyy/MM/dd HH:mm:ss`` text; the fraction of a second is dropped, not rounded.
+
+    Made from the value's own text: a timestamp without zone keeps its wall-clock
+    time, even one that the session's zone skips.
+    """
+    return F.translate(F.substring(_c(col).cast("string"), 1, 19), "-", "/")
 
 
 def approval_status(payment) -> Column:
@@ -78,8 +80,7 @@ def dispensed_value(regulator, quantity, pack, price) -> Column:
     g = or_default(pack, 1)
     p = _c(price)
     return (
-        F.when(_c(regulator) == PACK_PRICED_REGULATOR, p * F.ceil(F.try_divide(q, g)))
-        .when(_c(regulator) == UNIT_PRICED_REGULATOR, p * F.ceil(q))
-        .otherwise(p * q)
-        .cast("double")
+        F.when(_c(regulator) == PACK_PRICED_REGULATOR, (p * F.ceil(F.try_divide(q, g))).cast("double"))
+        .when(_c(regulator) == UNIT_PRICED_REGULATOR, (p * F.ceil(q)).cast("double"))
+        .otherwise((p * q).cast("double"))
     )

@@ -39,7 +39,7 @@ from pyspark.sql import types as T
 
 from carefold.operators.relational import sized_broadcast
 from carefold.sources.parquet import overwrite_parquet, write_batch_partition
-from carefold.sources.workspace import path_exists
+from carefold.sources.workspace import has_data
 
 MODES = ("replace", "append", "merge")
 
@@ -127,7 +127,7 @@ class Offset:
 
 def read_offset(spark: SparkSession, path: str) -> Offset | None:
     """The newest committed offset at ``path``, or None when there is none."""
-    if not path_exists(spark, path):
+    if not has_data(spark, path):
         return None
     stored = spark.read.parquet(path)
     row = (
@@ -292,7 +292,7 @@ def read_target(
     touched, then merges those rows only.  It must name columns whose
     value never differs between versions of a key.
     """
-    if not path_exists(spark, job.target):
+    if not has_data(spark, job.target):
         return spark.createDataFrame([], schema)
     stored = _restricted(spark.read.parquet(job.target), restrict)
     if job.mode == "replace":
@@ -340,7 +340,7 @@ def _snapshot_log(job: SyncJob) -> str:
 
 def latest_snapshot(spark: SparkSession, job: SyncJob) -> tuple[int, str] | None:
     """The newest committed snapshot of a merge target: (batch id, path)."""
-    if not path_exists(spark, _snapshot_log(job)):
+    if not has_data(spark, _snapshot_log(job)):
         return None
     log = spark.read.parquet(_snapshot_log(job))
     row = log.agg(F.max("batch_id").alias("b")).first()

@@ -51,7 +51,7 @@ def run_prior_request_documents(
         return SyncResult(job.name, job.tracking, 0, None, True, None, False), 0
     delta = inc.delta_rows(requests, job, batch)
     docs = prior_requests.build_prior_request_documents(delta, **prior_requests.sources_for(delta, sources))
-    written = append_documents(docs, job.target)
+    written = append_documents(docs, job.target, batch_id=batch.batch_id)
     inc.commit_batch(spark, job, batch)
     return SyncResult(job.name, job.tracking, batch.rows, batch.upper, True, batch.batch_id, True), written
 

@@ -36,14 +36,17 @@ def _observed_count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("documents")), obs
 
 
-def append_documents(df: DataFrame, index_path: str, id_column: str = "doc_id") -> int:
+def append_documents(df: DataFrame, index_path: str, id_column: str = "doc_id", batch_id: int | None = None) -> int:
     """Append every row of ``df`` as a new document with a generated id.
 
+    With a ``batch_id`` the documents get a folder of their own, which a rerun of
+    that batch replaces, so a run that failed before its commit leaves no duplicates.
     Returns the number of documents written, counted during the write.
     """
     docs = df.select(F.expr("uuid()").alias(id_column), *[F.col(c) for c in df.columns])
     docs, obs = _observed_count(docs, "append_documents")
-    docs.write.mode("append").options(**JSON_OPTIONS).json(index_path)
+    mode, path = ("append", index_path) if batch_id is None else ("overwrite", f"{index_path}/batch_id={int(batch_id)}")
+    docs.write.mode(mode).options(**JSON_OPTIONS).json(path)
     return int(obs.get.get("documents") or 0)
 
 
@@ -52,7 +55,7 @@ def read_append_index(spark: SparkSession, index_path: str, schema: StructType,
     full = StructType([StructField(id_column, StringType(), True), *schema.fields])
     if not path_exists(spark, index_path):
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).options(**JSON_OPTIONS).json(index_path)
+    return spark.read.schema(full).options(**JSON_OPTIONS).json(index_path).select(*full.names)
 
 
 def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:

@@ -33,18 +33,14 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "p
     """Write ``df`` as folder ``batch_id=<n>`` of a dataset partitioned by batch.
 
     Only that one folder is replaced, so a rerun of a batch rewrites its own
-    rows and leaves every other batch alone.
+    rows, also with none at all, and leaves every other batch alone.
     """
-    from pyspark.sql import functions as F
-
     (
-        df.withColumn("batch_id", F.lit(int(batch_id)))
+        df.drop("batch_id")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
         .format(fmt)
         .options(**_format_options(fmt))
-        .save(path)
+        .save(f"{path}/batch_id={int(batch_id)}")
     )
 
 

@@ -44,3 +44,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset, or one of its batches, was written to the end at ``path``.
+
+    A write that failed leaves its folder behind, but not the mark of success.
+    """
+    jvm = spark.sparkContext._jvm
+    mark = jvm.org.apache.hadoop.fs.Path(f"{path}/{{_SUCCESS,batch_id=*/_SUCCESS}}")
+    found = mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(mark)
+    return found is not None and len(found) > 0

@@ -60,6 +60,16 @@ def test_format_timestamp_drops_fraction(spark):
     assert [r[0] for r in df.select(rules.format_timestamp("t")).collect()] == ["2020/03/04 05:06:07", None]
 
 
+def test_format_timestamp_keeps_a_time_that_the_session_zone_skips(spark):
+    df = spark.createDataFrame([(dt.datetime(2021, 3, 14, 2, 30),)], "t timestamp_ntz")
+    assert df.select(rules.format_timestamp("t")).first()[0] == "2021/03/14 02:30:00"
+
+
+def test_value_keeps_all_decimals(spark):
+    df = spark.createDataFrame([("MOH", D("0.0123"), D("1"), D("0.0123"))], f"reg string, q {DEC}, pack {DEC}, price {DEC}")
+    assert abs(df.select(rules.dispensed_value("reg", "q", "pack", "price")).first()[0] - 0.00015129) < 1e-12
+
+
 def test_to_double_and_defaults(spark):
     df = spark.createDataFrame([(D("1.2500"), None), (None, "x")], f"a {DEC}, b string")
     out = df.select(rules.to_double("a").alias("a"), rules.or_default("b", "fallback").alias("b")).collect()
