@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carefold.llm.storage import written
@@ -26,8 +26,8 @@ PERIOD = 7
 COVER = (0, 1, 3)  # every number below 7 is a difference of two of these, modulo 7
 ANCHOR = WINDOW - PERIOD + 1
 
-# Places are broadcast up to this many in all (4 bytes each), and joined by shuffle beyond.
-BROADCAST_PLACES = 20_000_000
+# Bounds of passages are broadcast up to this many numbers of 4 bytes, and joined by shuffle beyond.
+BROADCAST_NUMBERS = 10_000_000
 
 
 def _documents(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[list[dict]]:
@@ -70,22 +70,47 @@ def _grouped(found: list[tuple[int, np.ndarray, np.ndarray]], all_shared: bool)
         yield _table(key[again], doc[again], start[again], spread[again])
 
 
-def _places(rows: DataFrame, shared) -> DataFrame:
-    """The starts of the decided rows by document: ``place_id`` and ``starts``."""
+def _places(rows: DataFrame, shared: Column, back: int, ahead: int) -> DataFrame:
+    """What the decided rows reach, by document: ``place_id`` and ``bounds``.
+
+    Each start reaches from ``back`` before it to ``ahead`` after it, end exclusive.
+    ``bounds`` are the first and the end of every stretch that they reach together,
+    two numbers for a passage of any length.
+    """
     copies = Window.partitionBy("key", "spread")
     judged = rows.withColumns({"low": F.min("doc_id").over(copies), "high": F.max("doc_id").over(copies)})
     chosen = judged.where((F.col("spread") > 0) | shared)
-    return written(chosen.groupBy(F.col("doc_id").alias("place_id")).agg(F.collect_set("start").alias("starts")), "places")
+    grouped = chosen.groupBy(F.col("doc_id").alias("place_id")).agg(F.collect_set("start").alias("starts"))
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds = []
+            for starts in batch["starts"]:
+                at = np.sort(starts.values.to_numpy())
+                new = np.flatnonzero(np.r_[True, np.diff(at) > back + ahead])
+                ends = at[np.r_[new[1:], len(at)] - 1] + ahead
+                bounds.append(np.column_stack([np.maximum(at[new] - back, 0), ends]).ravel())
+            yield pa.RecordBatch.from_arrays([batch["place_id"], pa.array(bounds, pa.list_(pa.int32()))], ["place_id", "bounds"])
+
+    return written(grouped.mapInArrow(merged, "place_id long, bounds array<int>"), "places")
+
+
+def _reached(bounds: list[int] | None, size: int) -> np.ndarray:
+    """Which of ``size`` places lie within the bounds."""
+    inside = np.zeros(size, bool)
+    for low, high in zip((bounds or [])[::2], (bounds or [])[1::2]):
+        inside[low:high] = True
+    return inside
 
 
 def _with_places(documents: DataFrame, places: DataFrame, how: str) -> DataFrame:
-    total = places.agg(F.coalesce(F.sum(F.size("starts")), F.lit(0))).first()[0]
-    side = F.broadcast(places) if total <= BROADCAST_PLACES else places
-    return documents.join(side, F.col("doc_id") == F.col("place_id"), how).select("doc_id", "text", "starts")
+    total = places.agg(F.coalesce(F.sum(F.size("bounds") + 8), F.lit(0))).first()[0]
+    side = F.broadcast(places) if total <= BROADCAST_NUMBERS else places
+    return documents.join(side, F.col("doc_id") == F.col("place_id"), how).select("doc_id", "text", "bounds")
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
-    """Where windows start that a document with a smaller id holds too: ``place_id`` and ``starts``."""
+    """Where windows start that a document with a smaller id holds too: ``place_id`` and the ``bounds`` of their words."""
     texts = documents.select("doc_id", "text")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,18 +129,15 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
             found = []
             for row in rows:
                 keys = run_hashes(hashed_words((row["text"] or "").encode().split()), WINDOW)
-                near = np.zeros(len(keys) + WINDOW, bool)
-                starts = np.array(row["starts"])
-                for back in range(PERIOD):  # windows that hold the anchor within their first places
-                    near[np.maximum(starts - back, 0)] = True
-                at = np.flatnonzero(near[: len(keys)])
+                at = np.flatnonzero(_reached(row["bounds"], len(keys)))
                 found.append((row["doc_id"], keys[at], at))
             yield from _grouped(found, all_shared=False)
 
     schema = "key long, doc_id long, start int, spread int"
-    shared = _places(texts.mapInArrow(anchors, schema), F.col("low") < F.col("high"))
+    # A window holds an anchor within its first PERIOD places.
+    shared = _places(texts.mapInArrow(anchors, schema), F.col("low") < F.col("high"), PERIOD - 1, 1)
     near = _with_places(texts, shared, "inner")
-    return _places(near.mapInArrow(windows, schema), F.col("low") < F.col("doc_id"))
+    return _places(near.mapInArrow(windows, schema), F.col("low") < F.col("doc_id"), 0, WINDOW)
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -132,19 +154,15 @@ def without_repeats(documents: DataFrame) -> DataFrame:
             for row in rows:
                 words = (row["text"] or "").encode().split()
                 n = len(words)
-                if row["starts"]:
-                    change = np.zeros(n + 1, np.int32)
-                    starts = np.array(row["starts"])
-                    change[starts] += 1
-                    change[starts + WINDOW] -= 1
-                    words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
+                if row["bounds"]:
+                    words = [words[i] for i in np.flatnonzero(~_reached(row["bounds"], n))]
                 out.append((row["doc_id"], n, n - len(words), b" ".join(words).decode()))
             columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.string()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept"])
 
     texts = documents.select("doc_id", "text")
-    with_starts = _with_places(texts, repeated_windows(documents), "left")
-    return with_starts.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
+    with_bounds = _with_places(texts, repeated_windows(documents), "left")
+    return with_bounds.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
