@@ -16,7 +16,7 @@ no row is lost or stored twice.
 Targets in ``append`` and ``merge`` mode are partitioned by ``batch_id``.
 ``merge`` reads keep, for each key, the rows of the newest batch holding
 that key; ``append`` keeps all rows; ``replace`` overwrites the target with
-each run's delta (an empty delta empties it).
+each run's delta (an empty delta empties it) once that delta is complete.
 
 Offsets are stored the same way, one row per committed batch, so an offset
 is never overwritten in place.  Tracking values cross the driver only as
@@ -28,6 +28,7 @@ with a value at or below it, is not read again.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -38,9 +39,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carefold.operators.relational import sized_broadcast
-from carefold.sources.parquet import overwrite_parquet, write_batch_partition
+from carefold.sources.parquet import newest_batch, overwrite_parquet, read_copy, replace_copy, write_batch_partition
 from carefold.sources.workspace import has_data
 
+logger = logging.getLogger(__name__)
+
 MODES = ("replace", "append", "merge")
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -253,7 +256,7 @@ def keep_one_per_key(df: DataFrame, key: list[str], order: str) -> DataFrame:
 def write_batch(spark: SparkSession, rows: DataFrame, job: SyncJob, batch: PlannedBatch) -> None:
     """Write the batch's rows to the job's target according to its mode."""
     if job.mode == "replace":
-        overwrite_parquet(rows, job.target)
+        replace_copy(rows, job.target)
     else:
         write_batch_partition(rows, job.target, batch.batch_id)
 
@@ -292,11 +295,11 @@ def read_target(
     touched, then merges those rows only.  It must name columns whose
     value never differs between versions of a key.
     """
+    if job.mode == "replace":
+        return _restricted(read_copy(spark, job.target, schema), restrict)
     if not has_data(spark, job.target):
         return spark.createDataFrame([], schema)
     stored = _restricted(spark.read.parquet(job.target), restrict)
-    if job.mode == "replace":
-        return stored.select(*schema.names)
     if job.mode == "append":
         return stored.select(*schema.names)
     snapshot = latest_snapshot(spark, job)
@@ -340,13 +343,8 @@ def _snapshot_log(job: SyncJob) -> str:
 
 def latest_snapshot(spark: SparkSession, job: SyncJob) -> tuple[int, str] | None:
     """The newest committed snapshot of a merge target: (batch id, path)."""
-    if not has_data(spark, _snapshot_log(job)):
-        return None
-    log = spark.read.parquet(_snapshot_log(job))
-    row = log.agg(F.max("batch_id").alias("b")).first()
-    if row is None or row["b"] is None:
-        return None
-    return int(row["b"]), _snapshot_path(job, int(row["b"]))
+    newest = newest_batch(spark, _snapshot_log(job))
+    return None if newest is None else (newest, _snapshot_path(job, newest))
 
 
 def _merged_since(
@@ -394,7 +392,8 @@ def full_refresh(spark: SparkSession, frame: DataFrame, job: SyncJob) -> SyncRes
     The tracking column is checked before anything is read.  The mark (the
     largest tracking value) and the row count are observed during the write
     itself, in the same pass, and committed after it.  The mark is recorded
-    but never used as a filter.
+    but never used as a filter.  Readers keep the old copy until the new one
+    is complete, so a refresh that fails costs nothing but its own work.
     """
     dtype = tracking_type(frame.schema, job.tracking)
     stored = read_offset(spark, job.offsets)
@@ -404,7 +403,7 @@ def full_refresh(spark: SparkSession, frame: DataFrame, job: SyncJob) -> SyncRes
         F.max(job.tracking).cast("string").alias("mark"),
         F.count(F.lit(1)).alias("rows"),
     )
-    overwrite_parquet(observed, job.target)
+    replace_copy(observed, job.target)
     metrics = obs.get
     mark, rows = metrics.get("mark"), int(metrics.get("rows") or 0)
     batch_id = (stored.batch_id if stored else 0) + 1
@@ -457,6 +456,7 @@ def run_independent(
         try:
             return run()
         except Exception as exc:  # reported in the summary, never fatal to the run
+            logger.exception("job %s failed", name)
             return (name, tracking, exc)
 
     if parallelism <= 1 or len(tasks) <= 1:

@@ -16,6 +16,8 @@ time, with the eRx feed reading the lookup copies just written.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from carefold.sources.documents import append_documents, export_json_lines, read
 from carefold.sources.tables import read_table
 from carefold.sources.workspace import run_folder
 
+logger = logging.getLogger(__name__)
+
 
 def prior_request_document_job(folder: str) -> SyncJob:
     return SyncJob(
@@ -130,11 +134,13 @@ def run_scheduled_jobs(spark: SparkSession, root: str, folder: str) -> DataFrame
             r = inc.sync_table(spark, source, job)
             rows.append((r.job, r.rows, None, r.mark, r.temporal))
         except Exception:  # reported with NULL figures
+            logger.exception("job %s failed", spec.source)
             rows.append((spec.source, None, None, None, None))
     try:
         r, written = prior_request_document_feed(spark, root, folder)
         rows.append((r.job, r.rows, written, r.mark, r.temporal))
     except Exception:  # reported with NULL figures
+        logger.exception("job prior_request_documents failed")
         rows.append(("prior_request_documents", None, None, None, None))
     dims: dict[str, DataFrame] = {}
     try:
@@ -149,6 +155,7 @@ def run_scheduled_jobs(spark: SparkSession, root: str, folder: str) -> DataFrame
         )
         rows.append((r.job, r.rows, written, r.mark, r.temporal))
     except Exception:  # reported with NULL figures
+        logger.exception("job erx_documents failed")
         rows.append(("erx_documents", None, None, None, None))
     finally:
         for dim in dims.values():

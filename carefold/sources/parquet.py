@@ -3,13 +3,19 @@
 ``overwrite_parquet`` replaces a dataset with a batch of rows.  An empty
 batch still leaves a readable dataset that keeps the batch's columns and
 types, so readers of a dimension never fail on a quiet day.
+
+``replace_copy`` does the same for copies that must outlive a failed run:
+readers (``read_copy``) see the old rows until the new ones are complete.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carefold.sources.workspace import has_data, path_exists
+
 
 def overwrite_parquet(df: DataFrame, path: str) -> None:
     """Replace the dataset at ``path`` with the rows of ``df`` (flat or nested).
@@ -21,12 +27,48 @@ def overwrite_parquet(df: DataFrame, path: str) -> None:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a stored dataset; a missing one reads as empty with ``schema``."""
-    from carefold.sources.workspace import path_exists
+    """Read a stored dataset; with ``schema`` one that is missing, or has no file yet, reads as empty."""
+    if schema is None:
+        return spark.read.parquet(path)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def newest_batch(spark: SparkSession, path: str) -> int | None:
+    """The largest ``batch_id`` written to the end at ``path``, or None."""
+    if not has_data(spark, path):
+        return None
+    return spark.read.parquet(path).agg(F.max("batch_id").alias("newest")).first()["newest"]
+
+
+def _versions(path: str) -> str:
+    # Folders starting with "_" are hidden from readers of the dataset itself.
+    return f"{path}/_versions"
+
+
+def _version_path(path: str, version: int) -> str:
+    return f"{path}/_copy_{version % 2}"
+
+
+def replace_copy(df: DataFrame, path: str) -> None:
+    """Replace the copy at ``path`` with the rows of ``df``, all at once.
+
+    Two folders take turns: the new rows go where the last copy but one was, and
+    become the current copy when their version is noted.  A run that fails before
+    that leaves the current copy alone, and ``df`` may read it.
+    """
+    version = (newest_batch(df.sparkSession, _versions(path)) or 0) + 1
+    overwrite_parquet(df, _version_path(path, version))
+    write_batch_partition(df.sparkSession.range(1), _versions(path), version)
+
 
-    if schema is not None and not path_exists(spark, path):
+def read_copy(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current copy at ``path``; empty with ``schema`` before the first one is complete."""
+    version = newest_batch(spark, _versions(path))
+    if version is None:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    return spark.read.parquet(_version_path(path, version)).select(*schema.names)
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:

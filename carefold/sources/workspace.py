@@ -46,6 +46,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` if it is missing: a stream can only watch a folder that exists."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether a dataset, or one of its batches, was written to the end at ``path``.
 
