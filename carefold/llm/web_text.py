@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -61,22 +62,29 @@ class Page:
 
     def _read(self) -> None:
         source, at, text = self.source, 0, []
-        stack = [("", 0, 0, False)]  # tag, element, where it starts, not content
+        # Tag, element, not content, hash of what it holds: each piece of source is hashed once, by its innermost element.
+        stack = [("", 0, False, None)]
+        n_open = Counter()
 
         def flush() -> None:
             if joined := " ".join(html.unescape("".join(text)).split()):
                 self.blocks.append((joined, stack[-1][1]))
             text.clear()
 
-        def close(depth: int, end: int) -> None:
+        def close(depth: int) -> None:
             while len(stack) > depth:
-                _, element, start, _ = stack.pop()
-                if not self.in_content[element]:
-                    self.hashes[element] = xxhash.xxh64_intdigest(source[start:end].encode()) >> 1
+                tag, element, _, held = stack.pop()
+                n_open[tag] -= 1
+                if held:
+                    self.hashes[element] = held.intdigest() >> 1
+                    if stack[-1][3]:
+                        stack[-1][3].update(held.digest())
 
         while found := TOKEN.search(source, at):
-            if not stack[-1][3]:
+            if not stack[-1][2]:
                 text.append(source[at : found.start()])
+            if stack[-1][3]:
+                stack[-1][3].update(source[at : found.end()].encode())
             at, tag = found.end(), (found["tag"] or "").lower()
             if not tag:
                 continue
@@ -86,45 +94,45 @@ class Page:
                 continue
             flush()
             if found["end"]:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
-                if depth:
-                    close(depth, at)
+                if n_open[tag]:
+                    close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
             elif tag not in VOID:
                 if tag in ("p", "li") and stack[-1][0] == tag:
-                    close(len(stack) - 1, found.start())
+                    close(len(stack) - 1)
                 content = self.in_content[stack[-1][1]]
                 named = {w for m in NAMES.finditer(found["attributes"]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-                skipped = stack[-1][3] or tag in NOT_CONTENT or (tag == "header" and not content) or bool(named & NOT_CONTENT_NAMES)
+                skipped = stack[-1][2] or tag in NOT_CONTENT or (tag == "header" and not content) or bool(named & NOT_CONTENT_NAMES)
                 self.parents.append(stack[-1][1])
                 self.hashes.append(0)
                 self.in_content.append(content or (tag in CONTENT and not skipped))
-                stack.append((tag, len(self.parents) - 1, found.start(), skipped))
+                held = None if self.in_content[-1] else xxhash.xxh64(found[0].encode())
+                n_open[tag] += 1
+                stack.append((tag, len(self.parents) - 1, skipped, held))
                 if tag in RAW:
                     end = re.compile(rf"</{tag}\b", re.I).search(source, at)
-                    at = end.start() if end else len(source)
-        if not stack[-1][3]:
+                    end = end.start() if end else len(source)
+                    if held:
+                        held.update(source[at:end].encode())
+                    at = end
+        if not stack[-1][2]:
             text.append(source[at:])
         flush()
-        close(1, len(source))
+        close(1)
 
     def elements(self) -> set[int]:
         """Hashes of the elements outside the article."""
         return {h for h in self.hashes if h}
 
-    def text(self, template: set[int]) -> str:
-        """The blocks of the article, or of the whole page without one, less those in a template element."""
-        has_content = any(self.in_content)
-
-        def kept(element: int) -> bool:
-            if has_content:
-                return self.in_content[element]
-            while element > 0:
-                if self.hashes[element] in template:
-                    return False
-                element = self.parents[element]
-            return True
-
-        return "\n".join(text for text, element in self.blocks if kept(element))
+    def text(self, template: set[int] | None = None) -> str | None:
+        """The blocks of the article; on a page without one all blocks outside the template, None if that is not given."""
+        if any(self.in_content):
+            return "\n".join(text for text, element in self.blocks if self.in_content[element])
+        if template is None:
+            return None
+        removed = [False]
+        for element in range(1, len(self.parents)):  # parents come first
+            removed.append(removed[self.parents[element]] or self.hashes[element] in template)
+        return "\n".join(text for text, element in self.blocks if not removed[element])
 
 
 def host(url: str | None) -> str:
@@ -135,23 +143,44 @@ def host(url: str | None) -> str:
         return ""
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Each page's ``host``, the hashes of its ``elements`` outside the article, and its ``text``.
+
+    A page without an article has no text yet, but its ``html``: what to keep of it
+    is known when the elements of all pages are counted.
+    """
+
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                sources = [source or "" for source in part["html"].to_pylist()]
+                found = [Page(source) for source in sources]
+                texts = [page.text() for page in found]
+                columns = {
+                    "page_id": part["page_id"],
+                    "url": part["url"],
+                    "host": pa.array(map(host, part["url"].to_pylist()), pa.string()),
+                    "elements": pa.array([list(page.elements()) for page in found], pa.list_(pa.int64())),
+                    "text": pa.array(texts, pa.string()),
+                    "html": pa.array([s if t is None else None for s, t in zip(sources, texts)], pa.string()),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    id_type = pages.schema["page_id"].dataType.simpleString()
+    return pages.select("page_id", "url", "html").mapInArrow(
+        parsed, f"page_id {id_type}, url string, host string, elements array<long>, text string, html string"
+    )
+
+
+def site_templates(parsed: DataFrame) -> DataFrame:
     """The elements that recur on many pages of their host: ``host`` and their ``hashes``.
 
     An element must stand on ``LEAST_SHARE`` of a host's pages, so a host has no
     more of them than a page has elements, times a constant.
     """
-
-    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hosts, hashes = [], []
-            for url, source in zip(batch["url"].to_pylist(), batch["html"].to_pylist()):
-                found = [0, *Page(source or "").elements()]  # 0 counts the page itself
-                hosts += [host(url)] * len(found)
-                hashes += found
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64())], ["host", "hash"])
-
-    counts = pages.select("url", "html").mapInArrow(elements, "host string, hash long").groupBy("host", "hash").count()
+    on_page = F.concat(F.array(F.lit(0).cast("long")), "elements")  # 0 counts the page itself
+    counts = parsed.select("host", F.explode(on_page).alias("hash")).groupBy("host", "hash").count()
     counts = written(counts.where((F.col("count") >= LEAST_PAGES) | (F.col("hash") == 0)), "site-elements")
     n_pages = counts.where("hash = 0").select("host", F.col("count").alias("n_pages"))
     return (
@@ -176,20 +205,17 @@ def main_text(pages: DataFrame) -> DataFrame:
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(batch["html"].to_pylist(), batch["hashes"].to_pylist())
-            texts = [Page(source or "").text(set(hashes or ())) for source, hashes in rows]
-            yield pa.RecordBatch.from_arrays(
-                [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
-                ["page_id", "url", "text", "n_chars"],
-            )
-
-    templates = site_templates(pages).withColumnRenamed("host", "template_host")
-    page_host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
-    joined = pages.select("page_id", "url", "html").join(
-        sized_broadcast(templates, BROADCAST_HOSTS), page_host == F.col("template_host"), "left"
+            texts = pa.array([Page(source).text(set(hashes or ())) for source, hashes in rows], pa.string())
+            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], texts], ["page_id", "url", "text"])
+
+    parsed = written(parsed_pages(pages), "parsed-pages")
+    templates = site_templates(parsed)
+    without_article = parsed.where("text IS NULL").join(sized_broadcast(templates, BROADCAST_HOSTS), "host", "left")
+    with_article = parsed.where("text IS NOT NULL").select("page_id", "url", "text")
+    texts = with_article.unionByName(
+        without_article.select("page_id", "url", "html", "hashes").mapInArrow(extracted, with_article.schema)
     )
-    kept = joined.select("page_id", "url", "html", "hashes")
-    id_type = pages.schema["page_id"].dataType.simpleString()
-    return kept.mapInArrow(extracted, f"page_id {id_type}, url string, text string, n_chars long")
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
