@@ -3,15 +3,16 @@
 A *sync job* copies a source into a target in runs.  Each run
 
 1. reads the job's stored offset (the largest tracking value committed so far);
-2. fixes the run's upper bound, the largest tracking value above the offset,
-   in one aggregate that also counts the rows;
-3. reads the rows in ``(offset, bound]`` and writes them (nothing is written
-   when there are none, except in ``replace`` mode);
-4. commits the bound as the new offset, only after the data is written.
+2. reads the rows above the offset, once, and writes them as the next batch,
+   noting their number and largest tracking value on the way;
+3. commits that value as the new offset, only after the data is written.  With
+   no new rows there is nothing to commit: the batch stays empty and the next
+   run takes its number.
 
-A failure between 3 and 4 leaves the old offset, so the rerun reads the
+A failure between 2 and 3 leaves the old offset, so the rerun reads the
 same rows and, being the same batch number, rewrites the same batch folder:
-no row is lost or stored twice.
+no row is lost or stored twice.  Jobs that need a batch's bounds before they
+write it fix them first (``plan_batch``), at the price of a second read.
 
 Targets in ``append`` and ``merge`` mode are partitioned by ``batch_id``.
 ``merge`` reads keep, for each key, the rows of the newest batch holding
@@ -241,24 +242,25 @@ def delta_rows(source: DataFrame, job: SyncJob, batch: PlannedBatch) -> DataFram
     return rows
 
 
-def keep_one_per_key(df: DataFrame, key: list[str], order: str) -> DataFrame:
+def keep_one_per_key(df: DataFrame, key: list[str], order: str, *counts: Column) -> DataFrame:
     """One row per key: the largest by ``order``, ties broken by the other columns.
 
     A grouping aggregate, so a key repeated many times is reduced map-side
-    before the shuffle.
+    before the shuffle.  ``counts`` are further aggregates to add as columns.
     """
     ranked = [] if order in key else [order]
     rest = [c for c in df.columns if c not in key and c != order]
-    picked = df.groupBy(*key).agg(F.max(F.struct(*ranked, *rest)).alias("_row"))
-    return picked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in [*ranked, *rest]]).select(*df.columns)
+    picked = df.groupBy(*key).agg(F.max(F.struct(*ranked, *rest)).alias("_row"), *counts)
+    added = picked.columns[len(key) + 1 :]
+    return picked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in [*ranked, *rest]], *added).select(*df.columns, *added)
 
 
-def write_batch(spark: SparkSession, rows: DataFrame, job: SyncJob, batch: PlannedBatch) -> None:
+def write_batch(spark: SparkSession, rows: DataFrame, job: SyncJob, batch_id: int) -> None:
     """Write the batch's rows to the job's target according to its mode."""
     if job.mode == "replace":
         replace_copy(rows, job.target)
     else:
-        write_batch_partition(rows, job.target, batch.batch_id)
+        write_batch_partition(rows, job.target, batch_id)
 
 
 def commit_batch(spark: SparkSession, job: SyncJob, batch: PlannedBatch) -> None:
@@ -266,22 +268,39 @@ def commit_batch(spark: SparkSession, job: SyncJob, batch: PlannedBatch) -> None
     commit_offset(spark, job.offsets, batch.batch_id, batch.upper, batch.dtype, batch.rows)
 
 
+def _observed_delta(source: DataFrame, job: SyncJob, lower: str | None) -> tuple[DataFrame, Observation]:
+    """The rows above ``lower`` as the job stores them, with their ``mark`` and number of source ``rows`` observed.
+
+    Both are taken from the rows about to be written, behind any shuffle, so a
+    stage repeated after the loss of an executor is not counted twice.
+    """
+    delta, figures = rows_after(source, job.tracking, lower), Observation()
+    if job.dedupe and job.key:
+        delta = keep_one_per_key(delta, list(job.key), job.tracking, F.count(F.lit(1)).alias("_source_rows"))
+    else:
+        delta = delta.withColumn("_source_rows", F.lit(1))
+    mark = F.max(job.tracking).cast("string").alias("mark")
+    return delta.observe(figures, mark, F.sum("_source_rows").alias("rows")).drop("_source_rows"), figures
+
+
 def sync_table(spark: SparkSession, source: DataFrame, job: SyncJob) -> SyncResult:
-    """One run of ``job``: plan, write, then commit.
+    """One run of ``job``: read the source once, write, then commit.
 
-    With no new rows nothing is written and the offset stays, except that
-    ``replace`` mode still overwrites the target with the empty delta.
+    With no new rows the offset stays and readers see no change, except that
+    ``replace`` mode overwrites the target with the empty delta.
     """
-    batch = plan_batch(spark, source, job)
-    if batch.rows == 0:
-        if job.mode == "replace":
-            write_batch(spark, source.limit(0), job, batch)
-        return SyncResult(job.name, job.tracking, 0, None, is_temporal(batch.dtype), None, False)
-    write_batch(spark, delta_rows(source, job, batch), job, batch)
-    commit_batch(spark, job, batch)
-    if job.mode == "merge" and job.compact_every > 0 and batch.batch_id % job.compact_every == 0:
+    dtype = tracking_type(source.schema, job.tracking)
+    stored = read_offset(spark, job.offsets)
+    batch_id, lower = (stored.batch_id + 1, stored.mark) if stored else (1, job.initial)
+    delta, figures = _observed_delta(source, job, lower)
+    write_batch(spark, delta, job, batch_id)
+    mark, rows = figures.get.get("mark"), int(figures.get.get("rows") or 0)
+    if rows == 0:
+        return SyncResult(job.name, job.tracking, 0, None, is_temporal(dtype), None, False)
+    commit_offset(spark, job.offsets, batch_id, mark, dtype, rows)
+    if job.mode == "merge" and job.compact_every > 0 and batch_id % job.compact_every == 0:
         compact(spark, job, source.schema)
-    return SyncResult(job.name, job.tracking, batch.rows, batch.upper, is_temporal(batch.dtype), batch.batch_id, True)
+    return SyncResult(job.name, job.tracking, rows, mark, is_temporal(dtype), batch_id, True)
 
 
 def read_target(

@@ -7,8 +7,8 @@ helpers here add what the plain call lacks:
   count, and otherwise leaves the join to a shuffle;
 * ``anti_join_keep_nulls`` and ``left_join_skipping_nulls`` keep rows with a
   NULL key without sending them all to one shuffle partition;
-* ``range_join`` matches codes to inclusive text ranges through an equi-join
-  on the code's first character instead of a nested loop over every pair;
+* ``range_join`` matches codes to inclusive text ranges through equi-joins
+  instead of a nested loop over every pair;
 * ``priority_union`` keeps, per id, the rows of the best source holding it.
 """
 
@@ -19,6 +19,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest dimension (in rows) that is broadcast to every task.  Master lists
 # and code sets are a few thousand rows; anything beyond this bound is
@@ -48,32 +49,40 @@ def sized_broadcast(dim: DataFrame, limit: int | None = None) -> DataFrame:
     return F.broadcast(dim) if rows <= bound else dim
 
 
+def _spread_nulls(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` with one more join key, ``_spread``, that deals rows with a NULL key over all partitions.
+
+    Such rows match nothing, but a shuffle on the keys alone would send them all
+    to one task.  Here they carry a hash of their own values, other rows 0.
+    """
+    has_keys = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    values = [f.name for f in df.schema.fields if isinstance(f.dataType, T.AtomicType)]
+    return df.withColumn("_spread", F.when(has_keys, F.lit(0).cast("long")).otherwise(F.xxhash64(*values)))
+
+
+def _unspread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The other side of a join with ``_spread_nulls``: ``_spread`` is always 0.
+
+    It is computed, since the optimizer would take a literal out of the join keys.
+    """
+    return df.withColumn("_spread", F.xxhash64(*keys) % 1)
+
+
 def anti_join_keep_nulls(df: DataFrame, excluded: DataFrame, key: str, excluded_key: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``key`` is not among ``excluded``'s keys.
 
-    NULL keys match nothing and so are always kept; they bypass the join
-    entirely, which keeps a large share of NULL keys from piling up in the
-    single shuffle partition that NULL hashes to.  The excluded side is
-    reduced to its distinct non-NULL keys first.
+    NULL keys match nothing and so are always kept; a large share of them is
+    spread over all tasks.  The excluded side is reduced to its distinct
+    non-NULL keys first.
     """
-    excluded_key = excluded_key or key
-    ids = excluded.select(F.col(excluded_key).alias(key)).where(F.col(key).isNotNull()).distinct()
-    with_key = df.where(F.col(key).isNotNull()).join(ids, key, "left_anti").select(*df.columns)
-    return with_key.unionByName(df.where(F.col(key).isNull()))
+    ids = excluded.select(F.col(excluded_key or key).alias(key)).where(F.col(key).isNotNull())
+    ids = _unspread(ids, [key]).distinct()
+    return _spread_nulls(df, [key]).join(ids, [key, "_spread"], "left_anti").select(*df.columns)
 
 
 def left_join_skipping_nulls(df: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join on equal ``keys``, with rows holding a NULL key kept out of the shuffle.
-
-    A NULL key matches nothing, so those rows only need NULLs for
-    ``other``'s columns.  Sent through the join they would all hash to one
-    shuffle partition; here they bypass it.
-    """
-    has_keys = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    joined = df.where(has_keys).join(other, keys, "left")
-    added = [f for f in other.schema.fields if f.name not in keys]
-    unmatched = df.where(~has_keys).select(*df.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in added])
-    return joined.unionByName(unmatched)
+    """Left join on equal ``keys``; a large share of rows with a NULL key is spread over all tasks."""
+    return _spread_nulls(df, keys).join(_unspread(other, keys), [*keys, "_spread"], "left").drop("_spread")
 
 
 def keep_codes(df: DataFrame, column: str, codes) -> DataFrame:
@@ -115,16 +124,26 @@ def range_join(
     in a range whose first characters bracket the code's first character.
     Each range is expanded to the code points it brackets (a few per range),
     the rows are equi-joined on the code's first code point, and the exact
-    bounds are then checked.  This replaces the nested-loop theta join with a
-    hash join whose work is the number of candidate pairs.
+    bounds are then checked.
+
+    Ranges too many to broadcast are matched with the distinct codes only, and
+    the rows then joined on the whole code: a shuffle of all rows on a few first
+    characters would leave most tasks idle.
     """
     expanded = ranges.withColumn(
         "_cp",
         F.explode(F.sequence(_first_code_point(F.col(start)), _first_code_point(F.col(end)))),
     )
-    keyed = df.where(F.col(code).isNotNull()).withColumn("_cp", _first_code_point(F.col(code)))
-    joined = keyed.join(sized_broadcast(expanded), "_cp", "inner")
-    return joined.where(F.col(code).between(F.col(start), F.col(end))).drop("_cp")
+
+    def matched(rows: DataFrame, column: str, candidates: DataFrame) -> DataFrame:
+        keyed = rows.where(F.col(column).isNotNull()).withColumn("_cp", _first_code_point(F.col(column)))
+        return keyed.join(candidates, "_cp").where(F.col(column).between(F.col(start), F.col(end))).drop("_cp")
+
+    small = sized_broadcast(expanded)
+    if small is not expanded:
+        return matched(df, code, small)
+    codes = matched(df.select(F.col(code).alias("_code")).distinct(), "_code", expanded)
+    return df.join(codes, F.col(code) == F.col("_code")).drop("_code")
 
 
 def union_distinct(frames: list[DataFrame]) -> DataFrame:

@@ -72,3 +72,25 @@ def test_left_join_skipping_nulls_equals_left_join(spark):
     got = sorted((tuple(r) for r in left_join_skipping_nulls(left, right, ["k1", "k2"]).select("id", "k1", "k2", "v").collect()), key=repr)
     plain = sorted((tuple(r) for r in left.join(right, ["k1", "k2"], "left").select("id", "k1", "k2", "v").collect()), key=repr)
     assert got == plain
+
+
+def test_null_keys_are_dealt_over_all_partitions_in_one_scan(spark):
+    from pyspark.sql import functions as F
+
+    from carefold.operators.relational import left_join_skipping_nulls
+
+    rows = spark.range(4000).select("id", F.when(F.col("id") % 4 == 0, F.col("id")).alias("k"))
+    other = spark.range(0, 4000, 8).select(F.col("id").alias("k"), F.lit(1).alias("v"))
+    keep = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    before = {c: spark.conf.get(c) for c in keep}
+    try:
+        spark.conf.set(keep[0], "-1")
+        spark.conf.set(keep[1], "false")
+        for joined, n in ((left_join_skipping_nulls(rows, other, ["k"]), 4000), (anti_join_keep_nulls(rows, other, "k"), 3500)):
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+            assert plan.count("Range (") == 2 and "Union" not in plan
+            assert sum(sizes) == n and max(sizes) < 2 * n / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        for c, value in before.items():
+            spark.conf.set(c, value)
