@@ -84,3 +84,30 @@ def test_class_maxima_are_taken_independently(spark, sf0001):
     (row,) = report.build_drug_utilization_report(rows, *report_inputs(spark, sf0001)).collect()
     assert (row.ATCCode, row.ATC, row.GenericName) == ("B2", "Zeta", "g2")
     assert (row.Unit, row.Value, row.Hospital_Clinic) == (25.0, 100.0, "F1")
+
+
+def test_lookups_collapsing_and_pricing_by_regulator(spark, sf0001):
+    """25 units at a pack of 10 and a price of 4: 2.5 packs cost 12, unit-priced 100, unregulated 100."""
+    day = dt.datetime(2021, 1, 5)
+    drugs, lookups, facilities, clinicians = report_inputs(spark, sf0001)
+    named = [(3, "client", None, "Client one", None, 1, None), (1, "client", None, "Client key", None, None, None),
+             (4, "diagnosis", "A09", "Cholera", None, None, None)]
+    lookups = lookups.unionByName(spark.createDataFrame(named, lookups.schema))
+    registry = [
+        {"Pkey": i, "ProviderID": f"F{i}", "ProviderName": name, "LicenseSource": source, "CityName": "Town"}
+        for i, name, source in ((1, "Packs", "DHA"), (2, "Units", "HAAD"), (3, None, None))
+    ]
+    facilities = spark.createDataFrame(registry, facilities.schema)
+
+    def row(sender, auth, client=1, diagnosis="A09", drug="D1"):
+        return ("eClaim", day, auth, sender, "P1", client, sender, "C1", diagnosis, drug, D("25"))
+
+    rows = [row("F1", "X"), row("F1", "Y"), row("F2", "X"), row("F3", "X"), row("F4", "X", 9, "B00", "D9")]
+    got = report.build_drug_utilization_report(spark.createDataFrame(rows, VIEW), drugs, lookups, facilities, clinicians).collect()
+    fields = sorted((r.SenderId, r.Hospital_Clinic, r["Facility City"], r.ClientName, r.Diagnosis, r.BrandName, r.Unit, r.Value) for r in got)
+    assert fields == [
+        ("F1", "Packs", "Town", "Client key", "Cholera", "Trade", 2.5, 12.0),  # X and Y differ in no report column
+        ("F2", "Units", "Town", "Client key", "Cholera", "Trade", 25.0, 100.0),
+        ("F3", "F3", "Town", "Client key", "Cholera", "Trade", 25.0, 100.0),
+        ("F4", "F4", None, None, None, None, 25.0, None),
+    ]
