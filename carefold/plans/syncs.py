@@ -1,8 +1,8 @@
 """Table syncs: lookup copies, landed feeds, offsets and the scheduled pass.
 
 Every job here is a ``SyncJob`` run through ``sync_table`` (or
-``full_refresh``), so they share one lifecycle: read the offset, fix the
-upper bound, write, then commit.  The functions of ``(spark, root)`` run a
+``full_refresh``), so they share one lifecycle: read the offset, write
+the rows above it, then commit.  The functions of ``(spark, root)`` run a
 first pass from empty state in a fresh folder under the session's shared
 state folder and return what a reader of the result sees.
 """
