@@ -1,8 +1,8 @@
 """Quality rules for documents: plain counts, then divergence from the language's usual text.
 
 Every document's mix of character classes and its mix of common words are
-compared with those of all documents in its language by Jensen-Shannon
-distance.  Text made of symbols, capitals or lists strays far from either
+compared with fixed references for its language by Jensen-Shannon distance, so a
+verdict never depends on which other documents are there.  Text made of symbols, capitals or lists strays far from either
 mix; ordinary prose stays close whatever it is about.
 """
 
@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.llm.expressions import covered_words, let, spaced_words
-from carefold.llm.storage import without_ids, written
 from carefold.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -28,7 +27,7 @@ CHARACTER_CLASSES = {
     "digits and signs": r"[0-9=+/\\\[\]{}@^_~`]",
 }
 
-# The most common words of each language; a language not listed is judged by its characters alone.
+# The most common words of each language; a language not listed, or none, is judged by its characters alone.
 COMMON_WORDS = {
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als",
     "en": "the of and to in a is that for it was on are as with be by at this from",
@@ -36,6 +35,33 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans par sur pas au avec",
 }
 
+# Usual shares in prose: the median over distinct documents of fifty words or more. Symbols, then the
+# character classes above, and each of the common words; what is left of 1 is the rest.
+USUAL_CHARACTERS = {
+    "de": (0.0, 0.0122, 0.0215, 0.0),
+    "en": (0.0, 0.0139, 0.0237, 0.0),
+    "es": (0.0, 0.0120, 0.0229, 0.0),
+    "fr": (0.0, 0.0104, 0.0238, 0.0),
+}
+USUAL_COMMON = {
+    "de": (
+        0.0481, 0.0243, 0.0196, 0.0144, 0.0122, 0.0097, 0.0079, 0.0076, 0.0061, 0.0060,
+        0.0050, 0.0048, 0.0047, 0.0037, 0.0037, 0.0032, 0.0029, 0.0029, 0.0030, 0.0021,
+    ),
+    "en": (
+        0.0484, 0.0248, 0.0200, 0.0147, 0.0098, 0.0117, 0.0085, 0.0076, 0.0059, 0.0062,
+        0.0053, 0.0050, 0.0032, 0.0038, 0.0043, 0.0035, 0.0031, 0.0028, 0.0029, 0.0021,
+    ),
+    "es": (
+        0.0492, 0.0246, 0.0187, 0.0134, 0.0116, 0.0096, 0.0000, 0.0083, 0.0069, 0.0056,
+        0.0063, 0.0051, 0.0050, 0.0046, 0.0036, 0.0036, 0.0030, 0.0032, 0.0026, 0.0016,
+    ),
+    "fr": (
+        0.0487, 0.0258, 0.0189, 0.0136, 0.0115, 0.0102, 0.0088, 0.0078, 0.0064, 0.0057,
+        0.0052, 0.0045, 0.0047, 0.0037, 0.0037, 0.0028, 0.0030, 0.0027, 0.0027, 0.0021,
+    ),
+}
+
 
 def repeated_words(words: Column) -> Column:
     """How many words lie in a three-word run that the text holds twice or more."""
@@ -116,21 +142,42 @@ def shares(counts: Column) -> Column:
     return let(total, lambda n: F.transform(counts, lambda c: F.when(n > 0, c / n).otherwise(F.lit(0.0))))
 
 
-def language_profiles(measured: DataFrame) -> DataFrame:
-    """Each language's usual mix of characters and of common words, over all of its documents.
+def usual_mix(language: Column, references: dict[str, tuple], other: tuple) -> Column:
+    """The reference of a language with its rest as last bin; ``other`` for a language without one."""
 
-    The mix is the median document's in every bin, so that neither very long
-    documents nor a large group of odd copies sets what is usual.
-    """
+    def mix(reference: tuple) -> Column:
+        return F.array(*[F.lit(float(x)) for x in (*reference, 1 - sum(reference))])
 
-    def usual(mix: str, bins: int) -> Column:
-        medians = [F.percentile_approx(F.get(mix, F.lit(i)), 0.5, 1000) for i in range(bins)]
-        return F.filter(F.array(*medians), lambda x: x.isNotNull())
+    by_language = F.create_map(*[x for name, reference in references.items() for x in (F.lit(name), mix(reference))])
+    return F.coalesce(F.try_element_at(by_language, language), mix(other))
 
-    return measured.groupBy(F.col("lang").alias("language")).agg(
-        usual("character_mix", len(CHARACTER_CLASSES) + 2).alias("usual_characters"),
-        usual("common_mix", 1 + max(len(v.split()) for v in COMMON_WORDS.values())).alias("usual_common"),
-    )
+
+def judgement(text: Column, language: Column, min_words: int = MIN_WORDS) -> Column:
+    """The counts, distance and verdict of one text, as a struct; see ``quality_report``."""
+    any_language = tuple(sum(x) / len(USUAL_CHARACTERS) for x in zip(*USUAL_CHARACTERS.values()))
+    usual_characters = usual_mix(language, USUAL_CHARACTERS, any_language)
+    usual_common = usual_mix(language, USUAL_COMMON, (0.0,))
+
+    def judged(m: Column) -> Column:
+        distance = jensen_shannon_distance(shares(m["characters"]), usual_characters) + jensen_shannon_distance(
+            shares(m["common"]), usual_common
+        )
+        failed = (m["n_words"] < min_words) | (m["n_repeat_words"] > MAX_REPEATED_SHARE * m["n_words"])
+        return let(
+            F.struct(failed.alias("failed"), distance.alias("distance")),
+            lambda v: F.struct(
+                m["n_words"].alias("n_words"),
+                m["word_chars"].alias("word_chars"),
+                F.get(m["characters"], F.lit(0)).cast("long").alias("n_symbols"),
+                m["n_dup_lines"].alias("n_dup_lines"),
+                m["n_repeat_words"].alias("n_repeat_words"),
+                v["failed"].alias("base_failed"),
+                (~v["failed"] & (v["distance"] <= MAX_DISTANCE)).alias("kept"),
+                v["distance"].alias("distance"),
+            ),
+        )
+
+    return let(measures(text, language), judged)
 
 
 def quality_report(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -139,41 +186,15 @@ def quality_report(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     ``base_failed`` marks documents of fewer than ``min_words`` words or with more
     than half of their words in repeated runs.  Of the others those are kept whose
     characters and common words together stray no further than ``MAX_DISTANCE``
-    from their language's usual mix.  Documents without a language are compared
-    with each other.
+    from their language's usual mix.
     """
-    measured = written(
-        documents.select("doc_id", "lang", measures(F.col("text"), F.col("lang")).alias("m"))
-        .select("doc_id", "lang", "m.*")
-        .withColumns({"character_mix": shares(F.col("characters")), "common_mix": shares(F.col("common"))}),
-        "quality-measures",
-    )
-    n_words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    distance = jensen_shannon_distance(F.col("character_mix"), F.col("usual_characters")) + jensen_shannon_distance(
-        F.col("common_mix"), F.col("usual_common")
-    )
-    same_language = F.col("lang").eqNullSafe(F.col("language"))
-    judged = (
-        measured.join(language_profiles(measured), same_language, "left")
-        .withColumn("base_failed", (n_words < min_words) | (repeated > MAX_REPEATED_SHARE * n_words))
-        .withColumn("distance", distance)
-    )
-    return judged.select(
-        "doc_id",
-        "n_words",
-        "word_chars",
-        F.get("characters", F.lit(0)).cast("long").alias("n_symbols"),
-        "n_dup_lines",
-        "n_repeat_words",
-        "base_failed",
-        (~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)).alias("kept"),
-        "distance",
-    )
+    judged = judgement(F.col("text"), F.col("lang"), min_words)
+    return documents.select("doc_id", judged.alias("judged")).select("doc_id", "judged.*")
 
 
 def good_documents(documents: DataFrame) -> DataFrame:
-    """The documents that the rules keep, all columns as they were."""
-    return without_ids(documents, quality_report(documents).where(~F.col("kept")).select("doc_id"))
+    """The documents that the rules keep, all columns as they were; each row is judged by its own text."""
+    return documents.where(judgement(F.col("text"), F.col("lang"))["kept"])
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

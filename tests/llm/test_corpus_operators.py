@@ -120,6 +120,31 @@ def test_quality_counts(documents):
         assert not (found[i][5] and found[i][6])
 
 
+PROSE = {
+    "en": "The house stood at the end of a narrow road, and for many years it was the only one with a light on at night. "
+    "People who came from the village said that the old man in it was waiting for a letter. He never spoke of it, but he "
+    "was seen by the gate in the morning, as patient as the trees, with his hat in his hand.",
+    "de": "Das Haus stand am Ende einer schmalen Straße, und viele Jahre lang war es das einzige, in dem nachts ein Licht "
+    "brannte. Die Leute aus dem Dorf sagten, dass der alte Mann auf einen Brief wartete. Er sprach nie von der Sache, aber "
+    "man sah ihn am Morgen mit dem Hut in der Hand an dem Tor stehen, und er war geduldig wie die Bäume.",
+    "es": "La casa estaba al final de un camino estrecho, y durante muchos años fue la única que tenía una luz por la noche. "
+    "La gente del pueblo decía que el viejo esperaba una carta. No hablaba de ello, pero por las mañanas se le veía en la "
+    "puerta con el sombrero en la mano, tan paciente como los árboles que crecían en el jardín de su padre.",
+    "fr": "La maison se trouvait au bout de la route, et pendant des années elle fut la seule qui avait une lumière dans la "
+    "nuit. Les gens du village disaient que le vieil homme attendait une lettre. Il ne parlait pas de cela, mais on le voyait "
+    "le matin devant la porte avec son chapeau dans la main, patient comme les arbres du jardin et les pierres de la cour.",
+}
+
+
+def test_quality_does_not_depend_on_other_documents(spark):
+    """Made-up prose is kept and junk dropped, though most rows of each language are junk, empty or NULL."""
+    junk = " ".join(f"#{i}$ %%{i * 7} <{i}>" for i in range(80))
+    rows = [(None, text, lang) for lang, text in PROSE.items()] + [(1, PROSE["en"], None), (2, PROSE["fr"], "xx")]
+    crowd = [(None, text, lang) for lang in (*PROSE, None) for text in (junk, junk, None, "")]
+    kept = quality.good_documents(spark.createDataFrame(rows + crowd, "doc_id long, text string, lang string"))
+    assert Counter(map(tuple, kept.collect())) == Counter(rows)
+
+
 def test_personal_data_and_masks(documents):
     last = max(TEXTS)
     found = by_id(personal_data.personal_data(documents))
