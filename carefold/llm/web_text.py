@@ -11,7 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -34,9 +34,10 @@ TOKEN = re.compile(
     r"|<(?=/?[a-zA-Z]).*\Z",
     re.S,
 )
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 CONTENT = {"article", "main"}
+PAGE = {"html", "body", *CONTENT}  # never skipped, nor is what they stand in
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
 INLINE = {
@@ -49,6 +50,7 @@ NOT_CONTENT_NAMES = {
     "cookie", "cookies", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored", "subscribe", "widget",
 }
+HEADER_NAMES = {"banner", "header", "masthead"}  # the site's outside an article, the headline's inside
 
 
 class Page:
@@ -58,12 +60,14 @@ class Page:
         self.source = source
         self.blocks: list[tuple[str, int]] = []  # text, innermost element
         self.parents, self.hashes, self.in_content = [-1], [0], [False]
+        self.tags, self.not_content = [""], [False]
         self._read()
+        self._skip()
 
     def _read(self) -> None:
         source, at, text = self.source, 0, []
-        # Tag, element, not content, hash of what it holds: each piece of source is hashed once, by its innermost element.
-        stack = [("", 0, False, None)]
+        # Tag, element, hash of what it holds: each piece of source is hashed once, by its innermost element.
+        stack = [("", 0, None)]
         n_open = Counter()
 
         def flush() -> None:
@@ -73,18 +77,17 @@ class Page:
 
         def close(depth: int) -> None:
             while len(stack) > depth:
-                tag, element, _, held = stack.pop()
+                tag, element, held = stack.pop()
                 n_open[tag] -= 1
                 if held:
                     self.hashes[element] = held.intdigest() >> 1
-                    if stack[-1][3]:
-                        stack[-1][3].update(held.digest())
+                    if stack[-1][2]:
+                        stack[-1][2].update(held.digest())
 
         while found := TOKEN.search(source, at):
-            if not stack[-1][2]:
-                text.append(source[at : found.start()])
-            if stack[-1][3]:
-                stack[-1][3].update(source[at : found.end()].encode())
+            text.append(source[at : found.start()])
+            if stack[-1][2]:
+                stack[-1][2].update(source[at : found.end()].encode())
             at, tag = found.end(), (found["tag"] or "").lower()
             if not tag:
                 continue
@@ -100,25 +103,53 @@ class Page:
                 if tag in ("p", "li") and stack[-1][0] == tag:
                     close(len(stack) - 1)
                 content = self.in_content[stack[-1][1]]
-                named = {w for m in NAMES.finditer(found["attributes"]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-                skipped = stack[-1][2] or tag in NOT_CONTENT or (tag == "header" and not content) or bool(named & NOT_CONTENT_NAMES)
+                names = {w for m in NAMES.finditer(found["attributes"]) for w in (m[1] or m[2] or m[3] or "").lower().split()}
+                if content:
+                    names -= HEADER_NAMES
+                self.tags.append(tag)
+                self.not_content.append(tag in NOT_CONTENT or (tag == "header" and not content) or bool(names & NOT_CONTENT_NAMES))
                 self.parents.append(stack[-1][1])
                 self.hashes.append(0)
-                self.in_content.append(content or (tag in CONTENT and not skipped))
+                self.in_content.append(content or tag in CONTENT)
                 held = None if self.in_content[-1] else xxhash.xxh64(found[0].encode())
                 n_open[tag] += 1
-                stack.append((tag, len(self.parents) - 1, skipped, held))
+                stack.append((tag, len(self.parents) - 1, held))
                 if tag in RAW:
                     end = re.compile(rf"</{tag}\b", re.I).search(source, at)
                     end = end.start() if end else len(source)
                     if held:
                         held.update(source[at:end].encode())
                     at = end
-        if not stack[-1][2]:
-            text.append(source[at:])
+        text.append(source[at:])
         flush()
         close(1)
 
+    def _skip(self) -> None:
+        """Drop the blocks of elements that are not content by tag or name.
+
+        What holds the page's body or article stays, whatever it is called, and so does
+        a form around more than half of the text: some sites wrap each page in one.
+        """
+        elements = range(1, len(self.parents))  # parents come first
+        holds_page = [tag in PAGE for tag in self.tags]
+        for element in reversed(elements):
+            holds_page[self.parents[element]] |= holds_page[element]
+
+        def drop(chosen: Callable[[int], bool]) -> None:
+            skipped = [False]
+            for element in elements:
+                skipped.append(skipped[self.parents[element]] or (not holds_page[element] and chosen(element)))
+            self.blocks = [(text, element) for text, element in self.blocks if not skipped[element]]
+
+        drop(lambda element: self.not_content[element] and self.tags[element] != "form")
+        if "form" in self.tags:
+            sizes = [0] * len(self.parents)
+            for text, element in self.blocks:
+                sizes[element] += len(text)
+            for element in reversed(elements):
+                sizes[self.parents[element]] += sizes[element]
+            drop(lambda element: self.tags[element] == "form" and 2 * sizes[element] <= sizes[0])
+
     def elements(self) -> set[int]:
         """Hashes of the elements outside the article."""
         return {h for h in self.hashes if h}

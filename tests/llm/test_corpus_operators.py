@@ -197,3 +197,18 @@ def test_main_text(spark):
     got = by_id(main_text(spark.createDataFrame(pages, "page_id long, url string, html string")))
     assert [got[i][1] for i in range(12)] == [*(f"text {i}" for i in range(8)), "T&t\na b c", "", "cut &am", ""]
     assert Page("<p>a<p>b").text(set()) == "a\nb"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="right-sidebar"><article class="post comments-open share"><h1>T</h1><p>text</p></article></body>',
+        '<div class="widget"><main id="comments"><header class="entry-header header"><h1>T</h1></header>text</main></div>',
+        '<form id="page"><nav>menu</nav><article><h1>T</h1>\n<p>text</p><form>mail</form></article></form>',
+        '<body><form><div class="menu">a long list of links</div><h2>T</h2><p>text</p></form></body>',
+        '<article><h1>T</h1><p data-id="ad">text</p><div class="x sidebar">links</div><aside>more</aside></article>',
+    ],
+)
+def test_names_and_wrappers_do_not_hide_the_article(page):
+    """Made-up pages whose classes or wrappers look like parts of the site's frame."""
+    assert Page(page).text(set()) == "T\ntext"
