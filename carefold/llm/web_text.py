@@ -28,9 +28,10 @@ LEAST_PAGES = 5
 LEAST_SHARE = 0.05
 BROADCAST_HOSTS = 100_000
 
+# A quote opens a value only after an equals sign and if another one closes it; a tag ends at the first > outside of values.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+|[^>]*+)>"
     r"|<(?=/?[a-zA-Z]).*\Z",
     re.S,
 )

@@ -212,3 +212,15 @@ def test_main_text(spark):
 def test_names_and_wrappers_do_not_hide_the_article(page):
     """Made-up pages whose classes or wrappers look like parts of the site's frame."""
     assert Page(page).text(set()) == "T\ntext"
+
+
+@pytest.mark.parametrize("tag", ['<a href="x"">', "<a title=it's>", '<a "x>', '<a href="x>', "<a b='1>2' c=\"'>\">", "<a b= >", "<a =>"])
+def test_stray_quotes_lose_no_text(tag):
+    """Made-up tags with quotes that open or close nothing."""
+    page = f"<article><p>one</p>{tag}two</a><p>three</p></article>"
+    assert Page(page).text(set()) == "one\ntwo\nthree"
+
+
+def test_quotes_after_a_stray_one_lose_no_text():
+    """Made-up page; the second quote of the tag opens nothing, so the one in the text closes nothing."""
+    assert Page('<article><p>one</p><a href="x"">two</a><p>a " b</p></article>').text(set()) == 'one\ntwo\na " b'
