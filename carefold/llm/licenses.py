@@ -4,15 +4,16 @@ Every run of a few words of every document is joined to the places where it
 stands in the notice templates.  Place in document minus place in template is
 the diagonal: the words of one copied notice all vote for the same one.
 Neighbouring diagonals are merged, since an added or missing word moves the
-rest of a notice by one, and a span counts when enough of its template is there.
+rest of a notice by one.  A voted span counts when few of its words must be added,
+removed or changed to give the template, and the licence's name is not one of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carefold.llm.expressions import plain_words, same_words, window_text, word_windows
+from carefold.llm.expressions import let, plain_words, same_words, window_text, word_windows
 from carefold.sources.tables import read_table
 
 # Phrases that count wherever all their words stand in a row.
@@ -24,21 +25,59 @@ PHRASES = {
 
 # Notices that may be copied with small changes.
 NOTICES = {
-    "apache-2.0": ["licensed under the apache license version 2 0"],
+    "apache-2.0": ["licensed under the apache license version 2 0", "under the apache license 2 0"],
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted"],
-    "cc-by-nc-4.0": ["licensed under cc by nc 4 0"],
-    "gpl-3.0": ["this work is licensed under the gnu general public license version 3"],
+    "cc-by-nc-4.0": [
+        "licensed under cc by nc 4 0",
+        "licensed under a creative commons attribution noncommercial 4 0 international license",
+    ],
+    "gpl-3.0": [
+        "licensed under the gnu general public license version 3",
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu general"
+        " public license as published by the free software foundation either version 3 of the license",
+    ],
     "mit": [
-        "released under the mit license",
+        "under the mit license",
         "permission is hereby granted free of charge to any person obtaining a copy of this software",
     ],
-    "mpl-2.0": ["subject to the terms of the mozilla public license v 2 0"],
+    "mpl-2.0": [
+        "subject to the terms of the mozilla public license v 2 0",
+        "under the mozilla public license version 2 0",
+    ],
+}
+
+# What tells a licence from its neighbours: a notice that has it in its template must have it in the text.
+NAMES = {
+    "apache-2.0": r"\bapache (software )?(license )?(version |v )?v?2\b",
+    "cc-by-nc-4.0": r"\b(by nc|attribution non ?commercial) v?4\b",
+    "gpl-3.0": r"(?<!lesser |affero )\bgeneral public license .*\bv?3\b",
+    "mit": r"\bmit license\b",
+    "mpl-2.0": r"\bmozilla public license (version |v )?v?2\b",
 }
 
 NOTICE_GRAM = 3
 PHRASE_GRAM = 2
 DRIFT = 2  # words by which neighbouring diagonals may differ
-LEAST_SHARE = 0.7  # of a notice's grams
+LEAST_SHARE = 0.7  # of a notice's words that need no edit
+
+
+def word_marks(words: Column) -> Column:
+    """A text with one character for each word, chosen by its hash: an edited word is an edited character."""
+
+    def mark(word: Column) -> Column:
+        return F.decode(F.unhex(F.hex(0x3400 + F.pmod(F.xxhash64(word), F.lit(40_000)))), "UTF-16BE")
+
+    return F.array_join(F.transform(words, mark), "")
+
+
+def unedited_share(span: Column, notice: Column, n_words: Column) -> Column:
+    """The share of a notice's ``n_words`` that need no edit, at the best place in ``span``; both by ``word_marks``."""
+    starts, longer = range(1, 2 * DRIFT + 2), range(-DRIFT, DRIFT + 1)
+
+    def edits(marks: Column) -> Column:
+        return F.least(*[F.levenshtein(F.substr(marks, F.lit(i), n_words + k), notice) for i in starts for k in longer])
+
+    return F.greatest(F.lit(0.0), 1 - let(span, edits) / n_words)
 
 
 def template_grams(spark: SparkSession, phrases: dict = PHRASES, notices: dict = NOTICES) -> DataFrame:
@@ -59,6 +98,8 @@ def template_grams(spark: SparkSession, phrases: dict = PHRASES, notices: dict =
         window_text().alias("window_words"),
         F.col("start").alias("template_start"),
         (F.size("words") - F.col("length") + 1).alias("template_grams"),
+        F.size("words").alias("template_words"),
+        word_marks(F.col("words")).alias("template_marks"),
     )
 
 
@@ -66,7 +107,7 @@ def licence_spans(documents: DataFrame, phrases: dict = PHRASES, notices: dict =
     """Places of licence notices: ``doc_id``, ``label``, ``exact``, ``start`` (word, from 0), ``score``.
 
     A phrase counts with all of its words in a row, a notice with ``LEAST_SHARE``
-    of its grams on neighbouring diagonals; ``score`` is that share.  One more row
+    of its words unedited and its licence's name; ``score`` is that share.  One more row
     per document, without a label, holds its ``n_words``.
     """
     windows = word_windows(
@@ -77,18 +118,28 @@ def licence_spans(documents: DataFrame, phrases: dict = PHRASES, notices: dict =
         & (F.col("window_hash") == F.col("known_hash"))
         & same_words("window_words")
     )
-    template = ["doc_id", "label", "template", "exact", "template_grams"]
+    template = ["doc_id", "label", "template", "exact", "template_grams", "template_words", "template_marks"]
+    diagonal = F.col("start") - F.col("template_start")
+    first = F.greatest(F.lit(0), diagonal - DRIFT)
+    around = F.array_join(F.slice("words", first + 1, F.col("template_words") + 2 * DRIFT), " ")
+    by_label = F.create_map(*[F.lit(x) for pair in NAMES.items() for x in pair])
+    name = F.coalesce(F.try_element_at(by_label, F.col("label")), F.lit(""))
+    named = ~F.rlike("template", name) | F.rlike("span", name)
+    unedited = unedited_share(word_marks(F.split("span", " ")), F.col("template_marks"), F.col("template_words"))
     votes = (
         windows.join(F.broadcast(template_grams(documents.sparkSession, phrases, notices)), same_gram, "left")
         .where(F.col("label").isNotNull() | (F.col("start") < 0))
         .select(
             *template,
-            (F.col("start") - F.col("template_start")).alias("diagonal"),
+            diagonal.alias("diagonal"),
             "template_start",
+            F.when(~F.col("exact"), around).alias("span"),
             F.when(F.col("label").isNull(), F.size("words").cast("long")).alias("n_words"),
         )
         .groupBy(*template, "diagonal")
-        .agg(F.collect_set("template_start").alias("grams"), F.max("n_words").alias("n_words"))
+        .agg(F.size(F.collect_set("template_start")).alias("grams"), F.max("span").alias("span"), F.max("n_words").alias("n_words"))
+        .withColumn("score", F.when(F.col("exact"), F.col("grams") / F.col("template_grams")).when(named, unedited))
+        .where(F.col("label").isNull() | (F.col("score") >= F.when(F.col("exact"), 1.0).otherwise(LEAST_SHARE)))
     )
     by_diagonal = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > F.when(F.col("exact"), 0).otherwise(DRIFT)
@@ -98,11 +149,9 @@ def licence_spans(documents: DataFrame, phrases: dict = PHRASES, notices: dict =
         .groupBy(*template, "run")
         .agg(
             F.min("diagonal").alias("start"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("grams")))).alias("found"),
+            F.max("score").alias("score"),
             F.max("n_words").alias("n_words"),
         )
-        .withColumn("score", F.col("found") / F.col("template_grams"))
-        .where(F.col("label").isNull() | (F.col("score") >= F.when(F.col("exact"), 1.0).otherwise(LEAST_SHARE)))
         .select("doc_id", "label", "exact", F.greatest("start", F.lit(0)).cast("long").alias("start"), "score", "n_words")
     )
 

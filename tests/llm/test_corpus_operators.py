@@ -161,6 +161,28 @@ def test_licences(documents):
     assert found[last - 2][4:] == ("", "apache-2.0", 1.0) and found[0] == (0, 0, None, None, "", "", 0.0)
 
 
+def test_licence_notices_in_other_words(spark):
+    """Made-up lines that name a licence in usual wordings, or one that is not among the known."""
+    lines = {
+        "Licensed under the MIT License": "mit",
+        "Code: released under the terms of the MIT license.": "mit",
+        "Licensed under the Apache License 2.0": "apache-2.0",
+        "Available under the Apache License, v2.0": "apache-2.0",
+        "Licensed under a CC BY-NC 4.0 license": "cc-by,cc-by-nc-4.0",
+        "This program is licensed under the GNU General Public License v3": "gpl,gpl-3.0",
+        "distributed under the Mozilla Public License, version 2.0": "mpl-2.0",
+        "Redistribution and use in source or binary form, with or without modifications, are permitted": "bsd",
+        "Permission is granted, free of charge, to any person obtaining one copy of this software": "mit",
+        "Released under the BSD license": "",
+        "Licensed under the Apache License, Version 1.1": "",
+        "Licensed under the GNU Lesser General Public License version 3": "gpl",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by",
+    }
+    texts = [(i, f"some words {line} some words") for i, line in enumerate(lines)]
+    found = by_id(licenses.licence_report(spark.createDataFrame(texts, "doc_id long, text string")))
+    assert {line: found[i][5] for i, line in enumerate(lines)} == lines
+
+
 def test_pieces_equal_the_models_own_encoder(documents):
     path = pieces.model_path()
     own = sentencepiece.SentencePieceProcessor(model_file=path)
