@@ -19,7 +19,7 @@ from carefold.llm.expressions import (
     window_text,
     word_windows,
 )
-from carefold.llm.storage import without_ids
+from carefold.llm.storage import without_found
 from carefold.operators.relational import sized_broadcast
 from carefold.sources.tables import read_table
 
@@ -103,8 +103,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that hold no window of the benchmark, all columns as they were."""
-    hits = benchmark_hits(documents, benchmark, window).where(F.size("spans") > 0)
-    return without_ids(documents, hits.select("doc_id"))
+    return without_found(documents, lambda rows: benchmark_hits(rows, benchmark, window).where(F.size("spans") > 0))
 
 
 def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carefold.llm.storage import without_ids, written
+from carefold.llm.storage import ids_are_keys, numbered, without_found, written
 from carefold.llm.word_hashes import hashed_words, run_hashes
 from carefold.operators.relational import sized_broadcast
 from carefold.sources.tables import read_table
@@ -214,12 +214,24 @@ def _with_larger_group(signatures: DataFrame, labels: DataFrame, turn: int) -> D
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
-    """The near-duplicate group of every document: ``doc_id``, ``n_shingles``, ``component_id``.
+    """The near-duplicate group of every document: ``doc_id``, ``n_shingles``, ``component_id``, one row per row.
 
     Documents are linked when the shingles they share are at least ``PERCENT`` of those
-    either has; a group is all that links reach, named by its smallest id.  A document
-    without words is alone.  Ids must be distinct integers.
+    either has; a group is all that links reach, named by its smallest id, NULL if none of
+    its documents has one.  A document without words is alone.
     """
+    if ids_are_keys(documents):
+        return _groups_by_key(documents)
+    rows = numbered(documents.select("doc_id", "text"))
+    groups = _groups_by_key(rows.select(F.col("row_key").alias("doc_id"), F.col("document.text").alias("text")))
+    ids = rows.select("row_key", F.col("document.doc_id").alias("id"))
+    members = written(groups.withColumnRenamed("doc_id", "row_key").join(ids, "row_key"), "group-members")
+    names = members.groupBy("component_id").agg(F.min("id").alias("name"))
+    return members.join(names, "component_id").select(F.col("id").alias("doc_id"), "n_shingles", F.col("name").alias("component_id"))
+
+
+def _groups_by_key(documents: DataFrame) -> DataFrame:
+    """``similar_groups`` of documents whose ids are distinct integers."""
     everything = written(shingle_sets(documents, whole=False).drop("parities"), "shingle-prefixes")
     filled = everything.where("n_shingles > 0")
     firsts = filled.groupBy("content").agg(F.min("doc_id").alias("first"))
@@ -276,7 +288,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
     """The documents with all but the first of each near-duplicate group removed, all columns as they were."""
-    return without_ids(documents, similar_groups(documents).where("doc_id != component_id").select("doc_id"))
+    return without_found(documents, lambda rows: _groups_by_key(rows).where("doc_id != component_id"))
 
 
 def documents_in_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,31 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in the only column of ``ids``, all columns as they were."""
-    dropped = written(ids.toDF("dropped_id"), "dropped-ids")
-    return documents.join(sized_broadcast(dropped), F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+def ids_are_keys(documents: DataFrame) -> bool:
+    """Whether every row has a ``doc_id`` of its own, an integer; reads that column only."""
+    if documents.schema["doc_id"].dataType.typeName() not in ("byte", "short", "integer", "long"):
+        return False
+    counts = documents.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.where("doc_id IS NULL OR n_rows > 1").isEmpty()
+
+
+def numbered(documents: DataFrame) -> DataFrame:
+    """Every row as ``document`` with a ``row_key`` of its own, written so that the keys stay."""
+    rows = documents.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("document"))
+    return written(rows, "numbered-documents")
+
+
+def without_found(documents: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents except those that ``find`` names, all columns as they were.
+
+    ``find`` gets ``doc_id`` and ``text`` and returns the ``doc_id`` of the rows to
+    drop.  Where ids are missing or repeated it gets row keys in their place, so a
+    row never goes because of another one's text.
+    """
+    if ids_are_keys(documents):
+        rows = documents.select(F.col("doc_id").alias("row_key"), F.struct("*").alias("document"))
+    else:
+        rows = numbered(documents)
+    found = find(rows.select(F.col("row_key").alias("doc_id"), F.col("document.text").alias("text")))
+    dropped = written(found.select(F.col("doc_id").alias("row_key")), "dropped-rows")
+    return rows.join(sized_broadcast(dropped), "row_key", "left_anti").select("document.*")

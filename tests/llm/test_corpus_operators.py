@@ -109,6 +109,20 @@ def test_similar_groups_equal_all_pairs(documents):
     assert similar_documents.similar_groups(documents.limit(0)).count() == 0
 
 
+def test_missing_and_repeated_ids_are_rows_of_their_own(spark):
+    """Made-up texts: a repeated row, copies without an id, and ids shared by different texts."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(7, a), (7, a), (7, a), (3, a), (None, b), (None, b), (None, c), (7, c), (None, None), (None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = Counter(map(tuple, similar_documents.similar_groups(documents).collect()))
+    assert groups == Counter({(7, 56, 3): 3, (3, 56, 3): 1, (None, 56, None): 2, (None, 56, 7): 1, (7, 56, 7): 1, (None, 0, None): 2})
+    kept = [r.text for r in similar_documents.one_of_each_group(documents).collect()]
+    assert Counter(kept) == Counter([a, b, c, None, None])
+    benchmark = spark.createDataFrame([(1, b)], "item_id long, text string")
+    clean = decontamination.without_benchmark(documents, benchmark)
+    assert Counter(map(tuple, clean.collect())) == Counter(row for row in rows if row[1] != b)
+
+
 def test_quality_counts(documents):
     found = by_id(quality.quality_report(documents))
     for i, text in TEXTS.items():
