@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from carefold.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
-BUFFER_BYTES = 1 << 18
-TEXT_BYTES = 8 << 20
+BUFFER_BYTES = 1 << 17  # words searched at a time
+TEXT_BYTES = 4 << 20  # texts encoded at a time
 LONG_WORD = 256  # bytes; longer words are relaxed one by one
 
 # No piece holds a space after another character, a line end or a NUL.
@@ -203,7 +204,7 @@ def encoded(documents: DataFrame, model: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(model)
         for batch in batches:
-            sizes = np.cumsum([len(t or "") for t in batch["text"].to_pylist()])
+            sizes = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64))
             cuts = [0, *(np.flatnonzero(np.diff(sizes // TEXT_BYTES)) + 1).tolist(), batch.num_rows]
             for low, high in zip(cuts, cuts[1:]):
                 texts = batch["text"].slice(low, high - low).to_pylist()

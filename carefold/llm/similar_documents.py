@@ -12,7 +12,7 @@ same group: first each with the one smallest document it met, then what remains.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,16 +38,38 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(run_hashes(words, min(SHINGLE, max(1, len(words)))))
 
 
-def parities(values: np.ndarray) -> np.ndarray:
-    """Whether the number of shingles is odd in each of 512 hash classes, as bits.
+def parities(values: np.ndarray, longs: int = PARITIES) -> np.ndarray:
+    """Whether the number of shingles is odd in each of ``64 * longs`` hash classes, as bits.
 
     Every difference between two sets changes one bit, so the bits that differ
     are never more than the differences.
     """
-    odd = np.bincount(values % (64 * PARITIES), minlength=64 * PARITIES) & 1
+    odd = np.bincount(values % (64 * longs), minlength=64 * longs) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def sketches(sets: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``bits``: parities of about four times as many classes as shingles.
+
+    A tenth of a set's size, they tell most pairs apart that only share passages.
+    """
+
+    def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = [parities(s.values.to_numpy(), 1 << max(3, (len(s) // 16).bit_length())) for s in batch["shingles"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_shingles"], _lists(bits)], ["doc_id", "n_shingles", "bits"])
+
+    return sets.select("doc_id", "n_shingles", "shingles").mapInArrow(drawn, "doc_id long, n_shingles long, bits array<long>")
+
+
+def differences(x: np.ndarray, y: np.ndarray) -> int:
+    """The least number of differences between two sets that their ``bits`` show."""
+    while len(x) != len(y):  # half as many classes: each pair of them together
+        x, y = (x, y) if len(x) > len(y) else (y, x)
+        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+    return int(np.bitwise_count((x ^ y).view(np.uint64)).sum())
+
+
 def _lists(values: list[np.ndarray]) -> pa.ListArray:
     offsets = np.cumsum([0, *map(len, values)])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *values])))
@@ -127,7 +149,7 @@ def _combinations(sets: DataFrame) -> DataFrame:
                 s = values.values.to_numpy().astype(np.uint64)
                 size_class = int(np.floor(np.log(len(s)) / np.log(1.25)))
                 for label in (size_class, size_class + 1):
-                    groups = np.uint64(np.ceil(0.5 * 1.25 ** (label - 1)) + 1)
+                    groups = np.uint64(np.ceil(0.4 * 1.25 ** (label - 1)) + 1)
                     mixed = (s ^ (s >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
                     group = (mixed >> np.uint64(20)) % groups
                     sums = np.zeros(int(groups), np.uint64)
@@ -147,22 +169,34 @@ def _combinations(sets: DataFrame) -> DataFrame:
     return sets.select("doc_id", "shingles").mapInArrow(signed, "doc_id long, signature long")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` that are similar, compared on their full sets."""
+def _compared(pairs: DataFrame, documents: DataFrame, column: str, similar: Callable[[np.ndarray, np.ndarray, int], bool]) -> DataFrame:
+    """The pairs ``a``, ``b`` of near sizes whose lists in ``column`` are ``similar``; this gets the lists and the sum of the sizes."""
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for x, y in zip(batch["set_a"], batch["set_b"]):
-                x, y = x.values.to_numpy(), y.values.to_numpy()
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * both >= PERCENT * (len(x) + len(y) - both))
+            both = zip(batch["of_a"], batch["of_b"], batch["size"].to_pylist())
+            linked = [similar(x.values.to_numpy(), y.values.to_numpy(), size) for x, y, size in both]
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    side = {x: sets.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}")) for x in "ab"}
+    side = {x: documents.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col(column).alias(f"of_{x}")) for x in "ab"}
     near_sizes = (F.col("n_a") * 100 >= F.col("n_b") * PERCENT) & (F.col("n_b") * 100 >= F.col("n_a") * PERCENT)
-    both = side["a"].join(sized_broadcast(pairs), "a").join(side["b"], "b").where(near_sizes)
-    return both.select("a", "b", "set_a", "set_b").mapInArrow(similar, "a long, b long")
+    partners = side["b"].join(sized_broadcast(pairs.select("b").distinct()), "b", "left_semi")
+    both = side["a"].join(sized_broadcast(pairs), "a").join(partners, "b").where(near_sizes)
+    return both.select("a", "b", "of_a", "of_b", (F.col("n_a") + F.col("n_b")).alias("size")).mapInArrow(kept, "a long, b long")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` that are similar: by their sketches first, then on their full sets."""
+
+    def may_be(x: np.ndarray, y: np.ndarray, size: int) -> bool:
+        return (100 + PERCENT) * differences(x, y) <= (100 - PERCENT) * size
+
+    def are(x: np.ndarray, y: np.ndarray, size: int) -> bool:
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        return 100 * both >= PERCENT * (size - both)
+
+    likely = written(_compared(pairs, sketched, "bits", may_be), "likely-pairs")
+    return _compared(likely, sets, "shingles", are)
 
 
 def _labelled(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -252,6 +286,7 @@ def _groups_by_key(documents: DataFrame) -> DataFrame:
     sets = sets.where(F.col("n_own") * 100 <= F.col("n_shingles") * (100 - PERCENT))
     sets = sets.withColumn("room", (100 - PERCENT) * F.col("n_shingles") - (100 + PERCENT) * F.col("n_own"))
     sets = written(sets.select("doc_id", "n_shingles", "shingles", "room", "parities"), "shingle-sets")
+    sketched = written(sketches(sets), "sketches")
 
     shared = _shared(met.join(sets.select("doc_id"), "doc_id", "left_semi"), "shingle")
     rare = shared.where(F.col("holders") <= RARE).select("doc_id", F.col("shingle").alias("signature"))
@@ -262,21 +297,21 @@ def _groups_by_key(documents: DataFrame) -> DataFrame:
     labels = sets.select("doc_id", F.col("doc_id").alias("label"))
     for turn in range(STARS):
         pairs = written(_with_larger_group(signatures, labels, turn), "pairs")
-        labels = _labelled(labels, _verified(pairs, sets))
+        labels = _labelled(labels, _verified(pairs, sets, sketched))
 
-    members = signatures.join(labels, "doc_id").join(sets.select("doc_id", "n_shingles", "room", "parities"), "doc_id")
+    members = signatures.select("signature", "doc_id").join(labels, "doc_id")
     open_ones = members.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    members = members.join(open_ones.select("signature"), "signature")
+    members = members.join(open_ones.select("signature"), "signature").join(sets.select("doc_id", "n_shingles", "room", "parities"), "doc_id")
     members = written(members.select("signature", "doc_id", "label", "n_shingles", "room", "parities"), "open-signatures")
     roomy = members.where("room >= 0").toDF("signature", "a", "label_a", "n_a", "room_a", "parities_a")
     other = members.toDF("signature", "b", "label_b", "n_b", "room_b", "parities_b")
-    differences = " + ".join(f"bit_count(parities_a[{i}] ^ parities_b[{i}])" for i in range(PARITIES))
+    odd_bits = " + ".join(f"bit_count(parities_a[{i}] ^ parities_b[{i}])" for i in range(PARITIES))
     possible = F.expr(
         "label_a != label_b AND room_a + room_b >= 0 AND (room_b < 0 OR a < b)"
-        f" AND {100 + PERCENT} * ({differences}) <= {100 - PERCENT} * (n_a + n_b)"
+        f" AND {100 + PERCENT} * ({odd_bits}) <= {100 - PERCENT} * (n_a + n_b)"
     )
     pairs = roomy.join(other, "signature").where(possible).select("a", "b").distinct()
-    labels = _labelled(labels, _verified(written(pairs, "pairs"), sets))
+    labels = _labelled(labels, _verified(written(pairs, "pairs"), sets, sketched))
 
     by_document = classes.join(labels.withColumnRenamed("doc_id", "first"), "first", "left").select(
         F.col("doc_id").alias("member"), F.coalesce("label", "first").alias("component")
