@@ -2,25 +2,24 @@
 
 A *sync job* copies a source into a target in runs.  Each run
 
-1. reads the job's stored offset (the largest tracking value committed so far);
-2. reads the rows above the offset, once, and writes them as the next batch,
-   noting their number and largest tracking value on the way;
-3. commits that value as the new offset, only after the data is written.  With
-   no new rows there is nothing to commit: the batch stays empty and the next
-   run takes its number.
-
-A failure between 2 and 3 leaves the old offset, so the rerun reads the
-same rows and, being the same batch number, rewrites the same batch folder:
-no row is lost or stored twice.  Jobs that need a batch's bounds before they
-write it fix them first (``plan_batch``), at the price of a second read.
+1. reads the job's stored offset (the largest tracking value committed so far)
+   and fixes the batch's upper bound from the tracking column alone; with
+   nothing above the offset the run ends here and touches no file;
+2. reads the rows between the two bounds and writes them as the next batch;
+3. commits the upper bound as the new offset, only after the data is written.
+
+A failure between 2 and 3 leaves the old offset, so the rerun reads those
+rows again and, being the same batch number, rewrites the same batch folder:
+no row is lost or stored twice.  Rows that arrive while a run reads are above
+its upper bound, or late, and never half in the batch.
 
 Targets in ``append`` and ``merge`` mode are partitioned by ``batch_id``.
 ``merge`` reads keep, for each key, the rows of the newest batch holding
 that key; ``append`` keeps all rows; ``replace`` overwrites the target with
-each run's delta (an empty delta empties it) once that delta is complete.
+each run's delta once that delta is complete.  ``compact`` folds the batches
+into one, so that a run's cost does not grow with the runs before it.
 
-Offsets are stored the same way, one row per committed batch, so an offset
-is never overwritten in place.  Tracking values cross the driver only as
+The last two offsets are kept, so an offset is never overwritten in place.  Tracking values cross the driver only as
 text and are cast back to the column's own type inside Spark, which keeps
 timestamps exact to the microsecond in any session time zone.
 Comparisons are strict: a row that ties the offset, or that arrives late
@@ -40,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carefold.operators.relational import sized_broadcast
-from carefold.sources.parquet import newest_batch, overwrite_parquet, read_copy, replace_copy, write_batch_partition
+from carefold.sources.parquet import live_part, newest_note, note, read_copy, replace_copy, switch_part, write_batch_partition
 from carefold.sources.workspace import has_data
 
 logger = logging.getLogger(__name__)
@@ -131,33 +130,26 @@ class Offset:
 
 def read_offset(spark: SparkSession, path: str) -> Offset | None:
     """The newest committed offset at ``path``, or None when there is none."""
-    if not has_data(spark, path):
-        return None
-    stored = spark.read.parquet(path)
-    row = (
-        stored.orderBy(F.col("batch_id").desc())
-        .select("batch_id", F.col("lastwindow").cast("string").alias("mark"), "rows")
-        .first()
-    )
-    if row is None:
+    stored = newest_note(spark, path)
+    if stored is None:
         return None
+    row = stored.select("batch_id", F.col("lastwindow").cast("string").alias("mark"), "rows").first()
     return Offset(int(row["batch_id"]), row["mark"], int(row["rows"]))
 
 
 def read_offset_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored offset as a one-row table with column ``lastwindow``."""
-    stored = spark.read.parquet(path)
-    newest = stored.agg(F.max("batch_id").alias("batch_id"))
-    return stored.join(newest, "batch_id", "left_semi").select("lastwindow")
+    return newest_note(spark, path).select("lastwindow")
 
 
 def commit_offset(spark: SparkSession, path: str, batch_id: int, mark: str, dtype: T.DataType, rows: int) -> None:
-    """Store ``mark`` as the offset of ``batch_id`` (its own folder; idempotent)."""
+    """Store ``mark`` as the offset of ``batch_id``; doing so again changes nothing."""
     offset = spark.range(1).select(
         mark_literal(mark, dtype).alias("lastwindow"),
         F.lit(int(rows)).cast("long").alias("rows"),
+        F.lit(int(batch_id)).alias("batch_id"),
     )
-    write_batch_partition(offset, path, batch_id)
+    note(offset, path, batch_id)
 
 
 # --------------------------------------------------------------------------- #
@@ -173,8 +165,8 @@ class SyncJob:
     within a batch (the one with the largest tracking value), for sources
     whose key is unique but may be resent.  ``initial`` is the lower bound
     used while no offset is stored (None: no lower bound).  With
-    ``compact_every=n`` a ``merge`` target is compacted after every n-th
-    committed batch.
+    ``compact_every=n`` a ``merge`` or ``append`` target is compacted after every
+    n-th committed batch; leave it at 0 where a feed still reads single batches.
     """
 
     name: str
@@ -242,17 +234,16 @@ def delta_rows(source: DataFrame, job: SyncJob, batch: PlannedBatch) -> DataFram
     return rows
 
 
-def keep_one_per_key(df: DataFrame, key: list[str], order: str, *counts: Column) -> DataFrame:
+def keep_one_per_key(df: DataFrame, key: list[str], order: str) -> DataFrame:
     """One row per key: the largest by ``order``, ties broken by the other columns.
 
     A grouping aggregate, so a key repeated many times is reduced map-side
-    before the shuffle.  ``counts`` are further aggregates to add as columns.
+    before the shuffle.
     """
     ranked = [] if order in key else [order]
     rest = [c for c in df.columns if c not in key and c != order]
-    picked = df.groupBy(*key).agg(F.max(F.struct(*ranked, *rest)).alias("_row"), *counts)
-    added = picked.columns[len(key) + 1 :]
-    return picked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in [*ranked, *rest]], *added).select(*df.columns, *added)
+    picked = df.groupBy(*key).agg(F.max(F.struct(*ranked, *rest)).alias("_row"))
+    return picked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in [*ranked, *rest]]).select(*df.columns)
 
 
 def write_batch(spark: SparkSession, rows: DataFrame, job: SyncJob, batch_id: int) -> None:
@@ -260,7 +251,7 @@ def write_batch(spark: SparkSession, rows: DataFrame, job: SyncJob, batch_id: in
     if job.mode == "replace":
         replace_copy(rows, job.target)
     else:
-        write_batch_partition(rows, job.target, batch_id)
+        write_batch_partition(rows, live_part(spark, job.target).folder, batch_id)
 
 
 def commit_batch(spark: SparkSession, job: SyncJob, batch: PlannedBatch) -> None:
@@ -268,39 +259,24 @@ def commit_batch(spark: SparkSession, job: SyncJob, batch: PlannedBatch) -> None
     commit_offset(spark, job.offsets, batch.batch_id, batch.upper, batch.dtype, batch.rows)
 
 
-def _observed_delta(source: DataFrame, job: SyncJob, lower: str | None) -> tuple[DataFrame, Observation]:
-    """The rows above ``lower`` as the job stores them, with their ``mark`` and number of source ``rows`` observed.
-
-    Both are taken from the rows about to be written, behind any shuffle, so a
-    stage repeated after the loss of an executor is not counted twice.
-    """
-    delta, figures = rows_after(source, job.tracking, lower), Observation()
-    if job.dedupe and job.key:
-        delta = keep_one_per_key(delta, list(job.key), job.tracking, F.count(F.lit(1)).alias("_source_rows"))
-    else:
-        delta = delta.withColumn("_source_rows", F.lit(1))
-    mark = F.max(job.tracking).cast("string").alias("mark")
-    return delta.observe(figures, mark, F.sum("_source_rows").alias("rows")).drop("_source_rows"), figures
-
-
 def sync_table(spark: SparkSession, source: DataFrame, job: SyncJob) -> SyncResult:
-    """One run of ``job``: read the source once, write, then commit.
+    """One run of ``job``: fix the bounds, read the rows between them once, write, then commit.
 
-    With no new rows the offset stays and readers see no change, except that
-    ``replace`` mode overwrites the target with the empty delta.
+    With no new rows nothing is written: target and offset stay as they are, in every mode.
     """
-    dtype = tracking_type(source.schema, job.tracking)
-    stored = read_offset(spark, job.offsets)
-    batch_id, lower = (stored.batch_id + 1, stored.mark) if stored else (1, job.initial)
-    delta, figures = _observed_delta(source, job, lower)
-    write_batch(spark, delta, job, batch_id)
-    mark, rows = figures.get.get("mark"), int(figures.get.get("rows") or 0)
-    if rows == 0:
-        return SyncResult(job.name, job.tracking, 0, None, is_temporal(dtype), None, False)
-    commit_offset(spark, job.offsets, batch_id, mark, dtype, rows)
-    if job.mode == "merge" and job.compact_every > 0 and batch_id % job.compact_every == 0:
+    batch = plan_batch(spark, source, job)
+    if batch.rows == 0:
+        return SyncResult(job.name, job.tracking, 0, None, is_temporal(batch.dtype), None, False)
+    write_batch(spark, delta_rows(source, job, batch), job, batch.batch_id)
+    commit_batch(spark, job, batch)
+    if job.mode != "replace" and job.compact_every > 0 and batch.batch_id % job.compact_every == 0:
         compact(spark, job, source.schema)
-    return SyncResult(job.name, job.tracking, rows, mark, is_temporal(dtype), batch_id, True)
+    return SyncResult(job.name, job.tracking, batch.rows, batch.upper, is_temporal(batch.dtype), batch.batch_id, True)
+
+
+def read_batch(spark: SparkSession, job: SyncJob, batch_id: int, schema: T.StructType) -> DataFrame:
+    """The rows that batch ``batch_id`` wrote; they are there until the target is compacted."""
+    return spark.read.schema(schema).parquet(f"{live_part(spark, job.target).folder}/batch_id={int(batch_id)}")
 
 
 def read_target(
@@ -316,16 +292,15 @@ def read_target(
     """
     if job.mode == "replace":
         return _restricted(read_copy(spark, job.target, schema), restrict)
-    if not has_data(spark, job.target):
+    live = live_part(spark, job.target)
+    if not has_data(spark, live.folder):
         return spark.createDataFrame([], schema)
-    stored = _restricted(spark.read.parquet(job.target), restrict)
+    stored = _restricted(spark.read.parquet(live.folder), restrict)
     if job.mode == "append":
         return stored.select(*schema.names)
-    snapshot = latest_snapshot(spark, job)
-    if snapshot is None:
+    if not live.base:
         return merged_view(stored, list(job.key)).select(*schema.names)
-    base = _restricted(spark.read.parquet(snapshot[1]), restrict)
-    return _merged_since(spark, base, stored, snapshot[0], list(job.key), schema)
+    return _merged_since(stored, live.base, list(job.key), schema)
 
 
 def _restricted(df: DataFrame, restrict: DataFrame | None) -> DataFrame:
@@ -347,36 +322,18 @@ def merged_view(stored: DataFrame, key: list[str]) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- #
-# Compaction of merge targets
+# Compaction
 # --------------------------------------------------------------------------- #
 
 
-def _snapshot_path(job: SyncJob, batch_id: int) -> str:
-    # Folders starting with "_" are hidden from readers of the target itself.
-    return f"{job.target}/_snapshot_{batch_id}"
-
-
-def _snapshot_log(job: SyncJob) -> str:
-    return f"{job.target}/_snapshots"
-
-
-def latest_snapshot(spark: SparkSession, job: SyncJob) -> tuple[int, str] | None:
-    """The newest committed snapshot of a merge target: (batch id, path)."""
-    newest = newest_batch(spark, _snapshot_log(job))
-    return None if newest is None else (newest, _snapshot_path(job, newest))
+def _merged_since(stored: DataFrame, since: int, key: list[str], schema: T.StructType) -> DataFrame:
+    """The rows of batch ``since``, which is merged already, with the batches after it.
 
-
-def _merged_since(
-    spark: SparkSession, base: DataFrame, stored: DataFrame, since: int, key: list[str], schema: T.StructType
-) -> DataFrame:
-    """A snapshot at batch ``since`` merged with the batches after it.
-
-    Only the newer batches are grouped by key (partition pruning skips the
-    older folders).  Snapshot rows whose key reappears later are dropped by
-    an anti-join against those keys, broadcast when their count allows, so
-    the snapshot itself is read without a shuffle.
+    Only the newer batches are grouped by key.  Older rows whose key reappears
+    later are dropped by an anti-join against those keys, broadcast when their
+    size allows, so the bulk of the copy is read without a shuffle.
     """
-    recent = stored.where(F.col("batch_id") > F.lit(since))
+    base, recent = stored.where(F.col("batch_id") == since), stored.where(F.col("batch_id") > since)
     recent_keys = sized_broadcast(recent.select(*key).distinct())
     cond = [base[k].eqNullSafe(recent_keys[k]) for k in key]
     kept = base.join(recent_keys, cond, "left_anti")
@@ -384,25 +341,18 @@ def _merged_since(
 
 
 def compact(spark: SparkSession, job: SyncJob, schema: T.StructType) -> int | None:
-    """Write the merged copy of a ``merge`` target as a snapshot at its last batch.
+    """Fold the batches of a ``merge`` or ``append`` target into one, without superseded rows.
 
-    Readers then start from the snapshot and merge only later batches.  The
-    snapshot is written to its own folder before it is logged, so a failed
-    compaction leaves readers on the previous state.  Returns the batch id
-    of the snapshot, or None when there is nothing new to compact.
+    Readers see the same rows before, during and after it.  Returns the number
+    of the last batch folded in, or None when there is nothing new to compact.
     """
-    if job.mode != "merge":
-        raise ValueError("only merge targets are compacted")
-    stored_offset = read_offset(spark, job.offsets)
-    if stored_offset is None:
-        return None
-    current = latest_snapshot(spark, job)
-    if current is not None and current[0] >= stored_offset.batch_id:
+    if job.mode == "replace":
+        raise ValueError("a replaced target has no batches to compact")
+    offset = read_offset(spark, job.offsets)
+    if offset is None or live_part(spark, job.target).base >= offset.batch_id:
         return None
-    merged = read_target(spark, job, schema)
-    overwrite_parquet(merged, _snapshot_path(job, stored_offset.batch_id))
-    write_batch_partition(spark.range(1).select(F.lit(1).alias("snapshot")), _snapshot_log(job), stored_offset.batch_id)
-    return stored_offset.batch_id
+    switch_part(read_target(spark, job, schema), job.target, offset.batch_id)
+    return offset.batch_id
 
 
 def full_refresh(spark: SparkSession, frame: DataFrame, job: SyncJob) -> SyncResult:

@@ -19,7 +19,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
 from carefold.sources.workspace import path_exists
 
 # JSON rendering: keep NULL fields, and print timestamps with microseconds
@@ -82,25 +83,46 @@ def upsert_documents(df: DataFrame, index_path: str, id_column: str, order_colum
     again replaces that batch's folder only, so replays are harmless.
     Returns the number of documents written.
     """
-    from carefold.sources.parquet import write_batch_partition
+    from carefold.sources.parquet import live_part, write_batch_partition
 
     batch, obs = _observed_count(latest_per_key(df, id_column, [order_column]), "upsert_documents")
-    write_batch_partition(batch, index_path, batch_id, fmt="json")
+    write_batch_partition(batch, live_part(df.sparkSession, index_path).folder, batch_id, fmt="json")
     return int(obs.get.get("documents") or 0)
 
 
 def read_upsert_index(spark: SparkSession, index_path: str, schema: StructType, id_column: str) -> DataFrame:
     """The current documents of an upsert index: per id, the latest batch's document."""
-    from pyspark.sql.types import IntegerType
-
-    full = StructType([*schema.fields, StructField("batch_id", IntegerType(), True)])
-    if not path_exists(spark, index_path):
+    stored = _stored_documents(spark, index_path, schema)
+    if stored is None:
         return spark.createDataFrame([], schema)
-    stored = spark.read.schema(full).options(**JSON_OPTIONS).json(index_path)
     newest = stored.groupBy(id_column).agg(F.max("batch_id").alias("batch_id"))
     return stored.join(newest, [id_column, "batch_id"], "left_semi").select(*schema.names)
 
 
+def _stored_documents(spark: SparkSession, index_path: str, schema: StructType) -> DataFrame | None:
+    from carefold.sources.parquet import live_part
+
+    folder = live_part(spark, index_path).folder
+    full = StructType([*schema.fields, StructField("batch_id", IntegerType(), True)])
+    return spark.read.schema(full).options(**JSON_OPTIONS).json(folder) if path_exists(spark, folder) else None
+
+
+def compact_index(spark: SparkSession, index_path: str, schema: StructType, id_column: str) -> int | None:
+    """Fold the batches of an upsert index into one that holds each document once.
+
+    Readers see the same documents before, during and after it.  Returns the number of
+    the last batch folded in, or None when there is nothing new to compact.
+    """
+    from carefold.sources.parquet import live_part, switch_part
+
+    stored = _stored_documents(spark, index_path, schema)
+    last = None if stored is None else stored.agg(F.max("batch_id")).first()[0]
+    if last is None or live_part(spark, index_path).base >= last:
+        return None
+    switch_part(read_upsert_index(spark, index_path, schema, id_column), index_path, last, fmt="json")
+    return last
+
+
 def export_json_lines(df: DataFrame, path: str) -> None:
     """Write ``df`` as JSON lines files, one document per line."""
     df.write.mode("overwrite").options(**JSON_OPTIONS).json(path)

@@ -6,15 +6,20 @@ types, so readers of a dimension never fail on a quiet day.
 
 ``replace_copy`` does the same for copies that must outlive a failed run:
 readers (``read_copy``) see the old rows until the new ones are complete.
+
+Stores that grow by numbered batches live in one of two parts (``live_part``).
+Compacting writes the other part and switches to it (``switch_part``).
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carefold.sources.workspace import has_data, path_exists
+from carefold.sources.workspace import path_exists
 
 
 def overwrite_parquet(df: DataFrame, path: str) -> None:
@@ -35,16 +40,35 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return spark.read.schema(schema).parquet(path)
 
 
-def newest_batch(spark: SparkSession, path: str) -> int | None:
-    """The largest ``batch_id`` written to the end at ``path``, or None."""
-    if not has_data(spark, path):
-        return None
-    return spark.read.parquet(path).agg(F.max("batch_id").alias("newest")).first()["newest"]
+# --------------------------------------------------------------------------- #
+# Notes: the newest of a numbered series of single rows
+# --------------------------------------------------------------------------- #
+
+
+def note(row: DataFrame, path: str, number: int) -> None:
+    """Store ``row`` (one row) as note ``number`` at ``path``.
+
+    Two folders take turns, so the note before stays readable until this one is
+    complete, and however many are written, two are kept.
+    """
+    overwrite_parquet(row.withColumn("number", F.lit(int(number))), f"{path}/turn={number % 2}")
 
 
-def _versions(path: str) -> str:
+def newest_note(spark: SparkSession, path: str) -> DataFrame | None:
+    """The note with the largest ``number`` among those complete at ``path``, as a one-row table."""
+    complete = [turn for turn in (f"{path}/turn=0", f"{path}/turn=1") if path_exists(spark, f"{turn}/_SUCCESS")]
+    return spark.read.parquet(*complete).orderBy(F.desc("number")).limit(1) if complete else None
+
+
+# --------------------------------------------------------------------------- #
+# Copies replaced as a whole
+# --------------------------------------------------------------------------- #
+
+
+def _version(spark: SparkSession, path: str) -> int:
     # Folders starting with "_" are hidden from readers of the dataset itself.
-    return f"{path}/_versions"
+    newest = newest_note(spark, f"{path}/_versions")
+    return 0 if newest is None else newest.first()["number"]
 
 
 def _version_path(path: str, version: int) -> str:
@@ -58,19 +82,56 @@ def replace_copy(df: DataFrame, path: str) -> None:
     become the current copy when their version is noted.  A run that fails before
     that leaves the current copy alone, and ``df`` may read it.
     """
-    version = (newest_batch(df.sparkSession, _versions(path)) or 0) + 1
+    version = _version(df.sparkSession, path) + 1
     overwrite_parquet(df, _version_path(path, version))
-    write_batch_partition(df.sparkSession.range(1), _versions(path), version)
+    note(df.sparkSession.range(1), f"{path}/_versions", version)
 
 
 def read_copy(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The current copy at ``path``; empty with ``schema`` before the first one is complete."""
-    version = newest_batch(spark, _versions(path))
-    if version is None:
+    version = _version(spark, path)
+    if not version:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(_version_path(path, version)).select(*schema.names)
 
 
+# --------------------------------------------------------------------------- #
+# Numbered batches
+# --------------------------------------------------------------------------- #
+
+
+@dataclass(frozen=True)
+class LivePart:
+    """Where the batches of a store are: the ``folder`` in use, and the batch that holds all up to ``base``."""
+
+    generation: int
+    base: int
+    folder: str
+
+
+def live_part(spark: SparkSession, path: str) -> LivePart:
+    """The part of the store at ``path`` that readers and new batches use."""
+    newest = newest_note(spark, f"{path}/_parts")
+    generation, base = (0, 0) if newest is None else newest.select("number", "base").first()
+    return LivePart(generation, base, f"{path}/part={generation % 2}")
+
+
+def switch_part(df: DataFrame, path: str, base: int, fmt: str = "parquet") -> None:
+    """Let the store at ``path`` go on from ``df``, which holds what its batches up to ``base`` come to.
+
+    The rows go to the part not in use, in place of what it held, and that part comes
+    into use when this is noted.  Until then readers see the old one, which stays on disk
+    until the next switch; so a store holds two parts at most, and listing the live
+    one does not depend on how many batches came before ``base``.
+    """
+    spark = df.sparkSession
+    live = live_part(spark, path)
+    rows = df.withColumn("batch_id", F.lit(int(base))).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    following = live.generation + 1
+    rows.partitionBy("batch_id").format(fmt).options(**_format_options(fmt)).save(f"{path}/part={following % 2}")
+    note(spark.range(1).select(F.lit(int(base)).alias("base")), f"{path}/_parts", following)
+
+
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write ``df`` as folder ``batch_id=<n>`` of a dataset partitioned by batch.
 
