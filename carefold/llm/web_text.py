@@ -26,7 +26,6 @@ from carefold.sources.tables import read_table
 # An element is the site's if it is on this many pages of a host and on this share of them.
 LEAST_PAGES = 5
 LEAST_SHARE = 0.05
-BROADCAST_HOSTS = 100_000
 
 # A quote opens a value only after an equals sign and if another one closes it; a tag ends at the first > outside of values.
 TOKEN = re.compile(
@@ -242,7 +241,7 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     parsed = written(parsed_pages(pages), "parsed-pages")
     templates = site_templates(parsed)
-    without_article = parsed.where("text IS NULL").join(sized_broadcast(templates, BROADCAST_HOSTS), "host", "left")
+    without_article = parsed.where("text IS NULL").join(sized_broadcast(templates), "host", "left")
     with_article = parsed.where("text IS NOT NULL").select("page_id", "url", "text")
     texts = with_article.unionByName(
         without_article.select("page_id", "url", "html", "hashes").mapInArrow(extracted, with_article.schema)
