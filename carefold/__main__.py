@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     elif not args.output:
         parser.error("--output is required for report and erx-json")
     elif args.job == "report":
-        merged = report.priority_union(report.source_views(spark, args.tables), "AuthorizationID", distinct=False)
+        merged = report.merged_sources(spark, args.tables, distinct=False)
         tables = [spark.read.parquet(f"{args.tables}/{n}.parquet") for n in ("drug_master", "lookup_codes", "facility_master", "clinician_master")]
         overwrite_parquet(report.build_drug_utilization_report(merged, *tables, args.date_from, args.date_to, args.drug_codes), args.output)
     else:

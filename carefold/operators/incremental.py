@@ -251,7 +251,10 @@ def write_batch(spark: SparkSession, rows: DataFrame, job: SyncJob, batch_id: in
     if job.mode == "replace":
         replace_copy(rows, job.target)
     else:
-        write_batch_partition(rows, live_part(spark, job.target).folder, batch_id)
+        live = live_part(spark, job.target)
+        if batch_id <= live.base:
+            raise ValueError(f"batch {batch_id} of {job.name} is folded into the compacted copy; its offsets don't belong to {job.target}")
+        write_batch_partition(rows, live.folder, batch_id)
 
 
 def commit_batch(spark: SparkSession, job: SyncJob, batch: PlannedBatch) -> None:

@@ -62,8 +62,3 @@ def first_struct(df: DataFrame, keys: list[str], order: list[str], fields: dict[
     value = struct_of(fields)
     ranked = F.struct(*[F.col(c) for c in order], value.alias("_v"))
     return df.groupBy(*keys).agg(F.min(ranked).getField("_v").alias(name))
-
-
-def merge_sets(column: str) -> Column:
-    """Union of the arrays in ``column`` across rows, distinct and sorted."""
-    return F.sort_array(F.array_distinct(F.flatten(F.collect_list(F.col(column)))))

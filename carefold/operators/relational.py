@@ -3,8 +3,8 @@
 Where an operation is one Spark call it is used directly in the plans; the
 helpers here add what the plain call lacks:
 
-* ``sized_broadcast`` broadcasts a dimension only after checking its row
-  count, and otherwise leaves the join to a shuffle;
+* ``sized_broadcast`` broadcasts a dimension only after measuring its
+  size, and otherwise leaves the join to a shuffle;
 * ``anti_join_keep_nulls`` and ``left_join_skipping_nulls`` keep rows with a
   NULL key without sending them all to one shuffle partition;
 * ``range_join`` matches codes to inclusive text ranges through equi-joins
@@ -21,32 +21,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest dimension (in rows) that is broadcast to every task.  Master lists
-# and code sets are a few thousand rows; anything beyond this bound is
-# joined with a shuffle instead.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest table, in bytes of its rows, that is broadcast to every task.  Master
+# lists and code sets have a few megabytes; anything beyond this bound is joined
+# with a shuffle instead.
+BROADCAST_BYTE_LIMIT = 128 << 20
 
 
-# Row counts of dimensions already checked, per DataFrame object: a dimension
-# joined twice in one plan is counted once, and a dimension read again (a new
-# object) is checked again.
-_counted: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+# Sizes of dimensions already measured, per DataFrame object: a dimension
+# joined twice in one plan is measured once, and one read again (a new
+# object) is measured again.
+_measured: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """About what a row of ``df`` takes in memory: a few words, and what its texts and nested values hold."""
+    wide = [f.name for f in df.schema.fields if not isinstance(f.dataType, (T.NumericType, T.DatetimeType, T.BooleanType))]
+    held = [F.coalesce(F.octet_length(F.col(f"`{name}`").cast("string")), F.lit(0)) for name in wide]
+    return reduce(lambda a, b: a + b, held, F.lit(24 + 8 * len(df.columns))).cast("long")
 
 
 def sized_broadcast(dim: DataFrame, limit: int | None = None) -> DataFrame:
-    """``dim`` with a broadcast hint if it has at most ``limit`` rows.
+    """``dim`` with a broadcast hint if its rows take at most ``limit`` bytes.
 
-    ``limit`` defaults to ``BROADCAST_ROW_LIMIT``, read at call time.
-    The count runs on the dimension as projected and filtered by the caller,
-    as a distributed partial count (no column is read beyond what the
-    filters need).  Larger inputs are returned unchanged, and the planner
+    ``limit`` defaults to ``BROADCAST_BYTE_LIMIT``, read at call time.
+    The size is a distributed sum over the dimension as projected and filtered
+    by the caller.  Larger inputs are returned unchanged, and the planner
     falls back to a sort-merge (or adaptive) join.
     """
-    bound = BROADCAST_ROW_LIMIT if limit is None else limit
-    rows = _counted.get(dim)
-    if rows is None:
-        rows = _counted[dim] = dim.count()
-    return F.broadcast(dim) if rows <= bound else dim
+    bound = BROADCAST_BYTE_LIMIT if limit is None else limit
+    size = _measured.get(dim)
+    if size is None:
+        size = _measured[dim] = dim.agg(F.sum(row_bytes(dim))).first()[0] or 0
+    return F.broadcast(dim) if size <= bound else dim
 
 
 def _spread_nulls(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -151,20 +157,22 @@ def union_distinct(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, frames).distinct()
 
 
-def priority_union(frames: list[DataFrame], key: str, distinct: bool = True) -> DataFrame:
+def priority_union(frames: list[DataFrame], key: str, distinct: bool = True, keys: list[DataFrame] | None = None) -> DataFrame:
     """Per ``key``, keep the rows of the first frame (in priority order) holding it.
 
-    Each frame is anti-joined once, to the stacked distinct keys of all
-    frames before it; NULL keys are always kept.  Whole-row duplicates are
-    then removed (``distinct=False`` leaves that to a later grouping).
-    Precedence is decided on the frames as given, so filter the result, not
-    the inputs.
+    The frames after the first are stacked and anti-joined once, to the best frame of
+    each key; NULL keys are always kept.  ``keys`` are the keys that each frame but
+    the last holds, for callers who can get them without building the frames again.
+    Whole-row duplicates are then removed (``distinct=False`` leaves that to a later
+    grouping).  Precedence is decided on the frames as given, so filter the
+    result, not the inputs.
     """
-    kept = [frames[0]]
-    for i in range(1, len(frames)):
-        better = reduce(DataFrame.union, [f.select(key) for f in frames[:i]])
-        kept.append(anti_join_keep_nulls(frames[i], better, key))
-    stacked = reduce(DataFrame.union, kept)
+    held = [k.select(F.col(key).alias("_held"), F.lit(i).alias("_best")) for i, k in enumerate(keys or frames[:-1])]
+    best = reduce(DataFrame.union, held).where("_held IS NOT NULL").groupBy("_held").agg(F.min("_best").alias("_best"))
+    best = _unspread(best, ["_held"]).withColumnRenamed("_spread", "_none")
+    later = _spread_nulls(reduce(DataFrame.union, [f.withColumn("_source", F.lit(i)) for i, f in enumerate(frames) if i]), [key])
+    better = (later[key] == best["_held"]) & (later["_spread"] == best["_none"]) & (best["_best"] < later["_source"])
+    stacked = frames[0].union(later.join(best, better, "left_anti").select(*frames[0].columns))
     return stacked.distinct() if distinct else stacked
 
 

@@ -80,13 +80,17 @@ def upsert_documents(df: DataFrame, index_path: str, id_column: str, order_colum
 
     Rows with a NULL id are not indexed.  Within the batch the row with the
     largest ``order_column`` wins for each id.  Writing the same batch id
-    again replaces that batch's folder only, so replays are harmless.
+    again replaces that batch's folder only, so replays are harmless; a batch that
+    ``compact_index`` has folded in is not written again.
     Returns the number of documents written.
     """
     from carefold.sources.parquet import live_part, write_batch_partition
 
+    live = live_part(df.sparkSession, index_path)
+    if batch_id <= live.base:
+        return 0
     batch, obs = _observed_count(latest_per_key(df, id_column, [order_column]), "upsert_documents")
-    write_batch_partition(batch, live_part(df.sparkSession, index_path).folder, batch_id, fmt="json")
+    write_batch_partition(batch, live.folder, batch_id, fmt="json")
     return int(obs.get.get("documents") or 0)
 
 

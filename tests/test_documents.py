@@ -257,3 +257,44 @@ def test_restricted_sources_give_the_same_documents(spark, sf0001):
     full = prior_requests.build_prior_request_documents(requests, **sources)
     cut = prior_requests.build_prior_request_documents(requests, **prior_requests.sources_for(requests, sources))
     assert full.count() > 0 and full.exceptAll(cut).count() == 0 and cut.exceptAll(full).count() == 0
+
+
+def test_gaps_name_each_missing_match(spark):
+    """One prescription per missing match; number 1 has them all and so no gap."""
+    requests = [(i, "c", "p", "f") for i in (1, 5, 6, 7, 8, 9)] + [(2, "?", "p", "f"), (3, "c", None, "f"), (4, "c", "p", "F")]
+    acts = [(i, 1, "d", "x") for i in (1, 2, 3, 4, 5)] + [(6, None, "d", "x"), (7, 1, "?", "x"), (8, 1, "d", None), (9, 1, "?", "x"), (9, 1, "d", "?"), (10, 1, "d", "x")]
+    diags = [(i, "eRx", "A05") for i in (1, 2, 3, 4, 6, 7, 8, 9)] + [(5, "eRx", "Z"), (5, "PriorRequest", "A05"), (5, "eRx", None)]
+    dims = {
+        "clinicians": spark.createDataFrame([("c",)], "ClinicianID string"),
+        "payers": spark.createDataFrame([("p",), (None,)], "PayerLicenceReference string"),
+        "facilities": spark.createDataFrame([("f",), ("f",)], "FacilityProviderID string"),
+        "drugs": spark.createDataFrame([("d",), ("d",)], "DrugCode string"),
+        "denials": spark.createDataFrame([("x",), (None,)], "DenialReasonCode string"),
+        "ranges": spark.createDataFrame([("A00", "A09"), ("A00", "B99")], "RangeStart string, RangeEnd string"),
+    }
+    found = erx.document_gaps(
+        spark.createDataFrame(requests, "RXId long, Clinician string, PayerID string, SenderId string"),
+        spark.createDataFrame(acts, "ErxId long, eRxAuthorizationActivityId long, ActivityCode string, AuthDenialCode string"),
+        spark.createDataFrame(diags, "RequestId long, Source string, DiagnosisCode string").selectExpr("*", "'Principal' AS DiagnosisType"),
+        dims,
+    )
+    lacking = {r.RXId: {flag.removeprefix("Has") for flag in erx.GAP_FLAGS if not r[flag]} for r in found.collect()}
+    assert lacking == {
+        2: {"Clinician"}, 3: {"Payer"}, 4: {"Facility"}, 5: {"Diagnosis"}, 6: {"Authorization", "Drug", "DenialReason", "Activity"},
+        7: {"Drug", "Activity"}, 8: {"DenialReason", "Activity"}, 9: {"Activity"},
+    }
+
+
+def test_compacted_index_reads_the_same_and_ignores_replays(spark, scratch):
+    rows = lambda *r: spark.createDataFrame(list(r), "id string, rx long, v string")
+    batches = [rows(("a", 1, "old"), ("b", 2, "b")), rows(("a", 3, "new")), rows(("c", 4, None))]
+    for number, batch in enumerate(batches, 1):
+        sink.upsert_documents(batch, scratch, "id", "rx", number)
+    read = lambda: sorted(map(tuple, sink.read_upsert_index(spark, scratch, batches[0].schema, "id").collect()))
+    before = read()
+    assert before == [("a", 3, "new"), ("b", 2, "b"), ("c", 4, None)]
+    assert sink.compact_index(spark, scratch, batches[0].schema, "id") == 3 and read() == before
+    assert sink.compact_index(spark, scratch, batches[0].schema, "id") is None
+    assert sink.upsert_documents(batches[0], scratch, "id", "rx", 1) == 0 and read() == before
+    sink.upsert_documents(rows(("a", 5, "newest")), scratch, "id", "rx", 4)
+    assert read()[0] == ("a", 5, "newest") and len(read()) == 3

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from carefold.operators.nesting import first_struct, merge_sets, nest_by_type, nest_distinct
+from carefold.operators.nesting import first_struct, nest_by_type, nest_distinct
 
 
 def test_nest_by_exact_type(spark):
@@ -26,9 +26,3 @@ def test_first_struct_takes_one_whole_row(spark):
     df = spark.createDataFrame(rows, "claim int, act int, sender string, receiver string")
     out = {r.claim: tuple(r.Header) for r in first_struct(df, ["claim"], ["act"], ["act", "sender", "receiver"], "Header").collect()}
     assert out == {1: (10, None, "r1"), 2: (5, "s5", "r5")}
-
-
-def test_merge_sets_across_rows(spark):
-    df = spark.createDataFrame([(1, [1, 2]), (1, [2, 3]), (2, [])], "k int, a array<int>")
-    out = {r.k: r.m for r in df.groupBy("k").agg(merge_sets("a").alias("m")).collect()}
-    assert out == {1: [1, 2, 3], 2: []}

@@ -94,3 +94,22 @@ def test_null_keys_are_dealt_over_all_partitions_in_one_scan(spark):
     finally:
         for c, value in before.items():
             spark.conf.set(c, value)
+
+
+def test_broadcasts_are_bounded_by_bytes(spark):
+    """A few wide rows count for more than many narrow ones."""
+    from carefold.operators.relational import sized_broadcast
+
+    wide = spark.range(4).selectExpr("id", "repeat('x', 100000) AS text", "array(repeat('y', 100000)) AS texts")
+    assert sized_broadcast(wide, 700_000) is wide and sized_broadcast(wide, 900_000) is not wide
+    assert sized_broadcast(spark.range(10_000), 700_000)._jdf.queryExecution().toString().count("broadcast") > 0
+
+
+def test_precedence_from_keys_alone(spark):
+    """The keys may come from elsewhere; the views are then read for their rows only."""
+    rows = lambda *r: spark.createDataFrame(list(r), "auth string, v int")
+    frames = [rows(("a", 1), (None, 1)), rows(("a", 2), ("b", 2), (None, 2)), rows(("a", 3), ("b", 3), ("c", 3), (None, 3))]
+    keys = [rows(("a", 0), ("a", 0)).select("auth"), rows(("b", 0), ("a", 0), (None, 0)).select("auth")]
+    expected = sorted([("a", 1), (None, 1), ("b", 2), (None, 2), ("c", 3), (None, 3)], key=repr)
+    for given in (None, keys):
+        assert sorted(map(tuple, priority_union(frames, "auth", keys=given).collect()), key=repr) == expected
