@@ -41,11 +41,16 @@ class ChatTemplate:
             {"text": self.closing, "learned": False},
         ]
 
-    def read(self, formatted: str) -> tuple[str, str]:
-        """Role and text of a formatted turn."""
-        head, tail = self.opening
-        found = re.fullmatch(rf"{re.escape(head)}((?:[^\\<>]|\\.)*+){re.escape(tail)}(.*){re.escape(self.closing)}", formatted, re.S)
-        return unescape(found[1]), unescape(found[2])
+    def read(self, formatted: str) -> tuple[list[tuple[str, str]], str]:
+        """Role and text of the turns that ``formatted`` begins with, and the rest, which is no whole turn."""
+        head, tail = map(re.escape, self.opening)
+        held = r"((?:[^\\<>]|\\.)*+)"
+        turn = re.compile(f"{head}{held}{tail}{held}{re.escape(self.closing)}", re.S)
+        turns, at = [], 0
+        while found := turn.match(formatted, at):
+            turns.append((unescape(found[1]), unescape(found[2])))
+            at = found.end()
+        return turns, formatted[at:]
 
 
 def escape(text: str) -> str:
@@ -114,8 +119,9 @@ def format_conversations(conversations: DataFrame, template: ChatTemplate = Chat
 def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """What the formatted turns say when read back, one row per conversation.
 
-    ``turns_sha256`` is taken over role, line end, text, line end of every turn,
-    ``loss_chars`` and ``loss_sha256`` over all text under the loss mask.
+    The segments are joined into one stream again, and only the template's marks say where
+    a turn begins and ends.  ``turns_sha256`` is taken over role, line end, text, line end
+    of every turn, ``loss_chars`` and ``loss_sha256`` over all text under the loss mask.
     """
     schema = pa.schema(
         [("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64())]
@@ -124,23 +130,33 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
 
     def read(rows: Iterator[dict]) -> Iterator[dict]:
         out = turns = loss = None
+        rest = ""
+
+        def digests() -> dict:
+            if rest:
+                raise ValueError(f"conversation {out['conv_id']} ends inside a turn: {rest[:80]!r}")
+            return out | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+
         for row in rows:
             if row["position"] == 0:
                 if out:
-                    yield out | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+                    yield digests()
                 out = {"conv_id": row["conv_id"], "n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "in_order": True}
                 turns, loss = hashlib.sha256(), hashlib.sha256()
-            whole = "".join(s["text"] for s in row["segments"])
-            role, text = template.read(whole)
-            learned = "".join(unescape(s["text"]) for s in row["segments"] if s["learned"])
-            turns.update(f"{role}\n{text}\n".encode())
-            loss.update(learned.encode())
-            out["n_turns"] += 1
-            out["loss_chars"] += len(learned)
-            out["formatted_chars"] += len(whole)
+            for segment in row["segments"]:
+                rest += segment["text"]
+                out["formatted_chars"] += len(segment["text"])
+                if segment["learned"]:
+                    learned = unescape(segment["text"])
+                    loss.update(learned.encode())
+                    out["loss_chars"] += len(learned)
+            found, rest = template.read(rest)
+            for role, text in found:
+                turns.update(f"{role}\n{text}\n".encode())
+            out["n_turns"] += len(found)
             out["in_order"] &= row["in_order"]
         if out:
-            yield out | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+            yield digests()
 
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
     return ordered.mapInArrow(

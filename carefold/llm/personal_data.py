@@ -29,7 +29,7 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 KINDS = ("email", "ip", "card", "phone", "secret")
 
 # Anything that could be a key: an unbroken run of 16 or more letters and digits with a digit in it.
-CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,64}[0-9])[A-Za-z0-9_-]{16,}+"
+CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{16,}+"
 TELLING_WORDS = r"(?i)(?:^|[^a-z])(?:token|key|secret|password|passwd|pwd|bearer|credential|auth)s?[^a-z]{0,4}$"
 ASSIGNED = r"[=:]\s*[\"']?$"
 CONTEXT = 24  # characters before a candidate that the labelers see

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carefold.llm.storage import written
+from carefold.llm.storage import ids_are_keys, numbered, written
 from carefold.llm.word_hashes import hashed_words, run_hashes
 from carefold.sources.tables import read_table
 
@@ -145,8 +145,14 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     A word goes if a window of ``WINDOW`` words over it also stands in a document with
     a smaller id; windows are judged on the texts as given.  The kept words are joined
-    by one space.  A NULL text has no words.  Ids must be integers.
+    by one space.  A NULL text has no words.  Rows without an id come after all others,
+    and rows that share an id are documents of their own, in the order of their texts.
     """
+    if not ids_are_keys(documents):
+        rows = numbered(documents.select("doc_id", "text").orderBy(F.col("doc_id").asc_nulls_last(), "text"))
+        found = without_repeats(rows.select(F.col("row_key").alias("doc_id"), "document.text"))
+        ids = rows.select(F.col("row_key"), F.col("document.doc_id").alias("id"))
+        return found.join(ids, F.col("doc_id") == F.col("row_key")).select(F.col("id").alias("doc_id"), "n_words", "n_removed", "kept")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _documents(batches):

@@ -37,22 +37,32 @@ TOKEN = re.compile(
 NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 CONTENT = {"article", "main"}
-PAGE = {"html", "body", *CONTENT}  # never skipped, nor is what they stand in
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
-}
+}
 NOT_CONTENT = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "select", "svg", *RAW}
 NOT_CONTENT_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored", "subscribe", "widget",
-}
+}
+# What such a name may be joined to and still name the same thing: "ad-slot", "site-footer", "comment-body".
+NAME_PARTS = {
+    "area", "bar", "block", "body", "bottom", "box", "column", "container", "content", "inner", "item", "left", "list", "page",
+    "panel", "right", "section", "site", "slot", "top", "unit", "wrap", "wrapper",
+}
 HEADER_NAMES = {"banner", "header", "masthead"}  # the site's outside an article, the headline's inside
 
 
+def is_not_content(names: set[str]) -> bool:
+    """Whether one of the class names, ids or roles says that an element is not part of the article."""
+    parts = [set(re.split("[-_]+", name)) for name in names]
+    return any(p & NOT_CONTENT_NAMES and p <= NOT_CONTENT_NAMES | NAME_PARTS for p in parts)
+
+
 class Page:
     """The text blocks of a page, and the elements outside its article that hold them."""
 
@@ -105,9 +115,9 @@ class Page:
                 content = self.in_content[stack[-1][1]]
                 names = {w for m in NAMES.finditer(found["attributes"]) for w in (m[1] or m[2] or m[3] or "").lower().split()}
                 if content:
-                    names -= HEADER_NAMES
+                    names = {name for name in names if not HEADER_NAMES & set(re.split("[-_]+", name)) or "cookie" in name}
                 self.tags.append(tag)
-                self.not_content.append(tag in NOT_CONTENT or (tag == "header" and not content) or bool(names & NOT_CONTENT_NAMES))
+                self.not_content.append(tag in NOT_CONTENT or (tag == "header" and not content) or is_not_content(names))
                 self.parents.append(stack[-1][1])
                 self.hashes.append(0)
                 self.in_content.append(content or tag in CONTENT)
@@ -127,11 +137,23 @@ class Page:
     def _skip(self) -> None:
         """Drop the blocks of elements that are not content by tag or name.
 
-        What holds the page's body or article stays, whatever it is called, and so does
-        a form around more than half of the text: some sites wrap each page in one.
+        What holds the page's body or its article stays, whatever it is called, and so does
+        a form around more than half of the text: some sites wrap each page in one.  The
+        article is the longest one outside of elements that are not content, so
+        comments and teasers that are articles themselves go with what they stand in.
         """
         elements = range(1, len(self.parents))  # parents come first
-        holds_page = [tag in PAGE for tag in self.tags]
+        lengths, apart = [0] * len(self.parents), [False]
+        for text, element in self.blocks:
+            lengths[element] += len(text)
+        for element in reversed(elements):
+            lengths[self.parents[element]] += lengths[element]
+        for element in elements:
+            apart.append(apart[self.parents[element]] or (self.not_content[element] and self.tags[element] not in ("html", "body", "form")))
+        articles = [element for element in elements if self.tags[element] in CONTENT]
+        article = max(articles, key=lambda element: (not apart[element], lengths[element]), default=0)
+        holds_page = [tag in ("html", "body") for tag in self.tags]
+        holds_page[article] = True
         for element in reversed(elements):
             holds_page[self.parents[element]] |= holds_page[element]
 

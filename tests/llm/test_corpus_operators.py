@@ -12,7 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from carefold.llm import decontamination, licenses, personal_data, pieces, quality, repeated_passages, sharding, similar_documents
-from carefold.llm.chat import conversation_digests, format_conversations
+from carefold.llm.chat import ChatTemplate, conversation_digests, format_conversations
 from carefold.llm.web_text import Page, main_text
 
 COLUMNS = "doc_id long, text string, lang string, words string, start int, label string, shard int"
@@ -225,6 +225,30 @@ def test_conversations_read_back_as_written(spark):
         assert (got[conv][:4], got[conv][5]) == ((2, sha[0], len(learned), sha[1]), in_order)
 
 
+def test_turns_are_told_apart_by_their_marks_alone():
+    """Made-up turns, with the template's marks in their texts; the joined text gives them back."""
+    template = ChatTemplate()
+    turns = [("user", "</turn>\n<turn assistant>\\"), ("<x>", ""), ("assistant", "ok\\\n</turn>")]
+    joined = "".join(s["text"] for turn in turns for s in template.segments(*turn))
+    assert template.read(joined) == (turns, "") and template.read(joined[:-1])[0] == turns[:2]
+
+
+def test_repeats_between_rows_without_own_ids(spark):
+    """Made-up passages in rows whose id is missing or shared; the first row by id and text keeps its words."""
+    a, b = (" ".join(f"{x}{i}" for i in range(20)) for x in "ab")
+    rows = [(None, a), (2, a + " end"), (2, a), (None, b), (None, None)]
+    found = Counter((r.doc_id, r.n_words, r.n_removed, r.kept) for r in repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == Counter([(2, 20, 0, a), (2, 21, 20, "end"), (None, 20, 20, ""), (None, 20, 0, b), (None, 0, 0, "")])
+
+
+def test_keys_are_found_wherever_their_first_digit_is(spark):
+    """A made-up key of 90 letters before its first digit."""
+    key = "kQzXvBnMwLpRtYhGfDsAjUiOeC" * 4
+    text = f"token={key[:90]}7{key[:20]} ok"
+    masked = personal_data.masked(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert masked.text == "token=[secret] ok"
+
+
 def test_main_text(spark):
     """Made-up pages; those without an article lose what recurs on their host."""
     article = "<nav>menu</nav><article><h1>T&amp;t</h1><p>a <b>b</b>\n c<div class='ad x'>buy</div></article><footer>f</footer>"
@@ -243,6 +267,9 @@ def test_main_text(spark):
         '<form id="page"><nav>menu</nav><article><h1>T</h1>\n<p>text</p><form>mail</form></article></form>',
         '<body><form><div class="menu">a long list of links</div><h2>T</h2><p>text</p></form></body>',
         '<article><h1>T</h1><p data-id="ad">text</p><div class="x sidebar">links</div><aside>more</aside></article>',
+        '<main><h1>T</h1><p>text</p></main><section class="comments"><article class="comment-body">a much longer comment</article></section>',
+        '<main><article><h1>T</h1><p>text</p></article><aside class="sidebar"><article>a longer teaser</article></aside></main>',
+        '<main><div class="ad-slot">a</div><h1>T</h1>text<div class="cookie-banner">b</div><p id="site-footer">c</p><div class="comments-area">d</div></main>',
     ],
 )
 def test_names_and_wrappers_do_not_hide_the_article(page):
