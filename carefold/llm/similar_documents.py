@@ -236,11 +236,11 @@ def _with_larger_group(signatures: DataFrame, labels: DataFrame, turn: int) -> D
     others, which is likely the original of its copies; later any of the largest group.
     """
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    members = signatures.join(labels.join(sizes, "label"), "doc_id")
+    labels = labels.join(sizes, "label")
     if turn == 0:
-        weights = signatures.groupBy("doc_id").agg(F.sum("holders").alias("order"))
-        members = members.join(weights, "doc_id")
-    else:
+        labels = labels.join(signatures.groupBy("doc_id").agg(F.sum("holders").alias("order")), "doc_id")
+    members = signatures.join(sized_broadcast(written(labels, "group-sizes")), "doc_id")
+    if turn > 0:
         members = members.withColumn("order", F.xxhash64("doc_id", "signature", F.lit(turn)))
     offered = members.groupBy("signature").agg(F.max(F.struct("size", "order", "doc_id", "label")).alias("hub"))
     met = members.join(offered, "signature").where("label != hub.label").groupBy(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))
@@ -281,27 +281,28 @@ def _groups_by_key(documents: DataFrame) -> DataFrame:
     # Similar sets differ in a ninth of their sizes' sum at most, and shingles of a document's own
     # are differences: ``room`` is what they leave of its ninth, and a pair needs 0 or more in sum.
     own = sets.select("doc_id", F.explode("shingles").alias("s")).groupBy("s").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("owner"))
-    own = own.where("n = 1").groupBy("owner").agg(F.count(F.lit(1)).alias("n_own"))
-    sets = sets.join(own, F.col("doc_id") == F.col("owner"), "left").withColumn("n_own", F.coalesce("n_own", F.lit(0)))
-    sets = sets.where(F.col("n_own") * 100 <= F.col("n_shingles") * (100 - PERCENT))
-    sets = sets.withColumn("room", (100 - PERCENT) * F.col("n_shingles") - (100 + PERCENT) * F.col("n_own"))
-    sets = written(sets.select("doc_id", "n_shingles", "shingles", "room", "parities"), "shingle-sets")
+    own = written(own.where("n = 1").groupBy("owner").agg(F.count(F.lit(1)).alias("n_own")), "own-shingles")
+    # The sets stay where they are: what later steps shuffle is a short row per document.
+    bounds = sets.drop("shingles").join(sized_broadcast(own), F.col("doc_id") == F.col("owner"), "left")
+    bounds = bounds.withColumn("n_own", F.coalesce("n_own", F.lit(0))).where(F.col("n_own") * 100 <= F.col("n_shingles") * (100 - PERCENT))
+    bounds = bounds.withColumn("room", (100 - PERCENT) * F.col("n_shingles") - (100 + PERCENT) * F.col("n_own"))
+    bounds = written(bounds.select("doc_id", "n_shingles", "room", "parities"), "set-bounds")
     sketched = written(sketches(sets), "sketches")
 
-    shared = _shared(met.join(sets.select("doc_id"), "doc_id", "left_semi"), "shingle")
+    shared = _shared(met.join(sized_broadcast(bounds.select("doc_id")), "doc_id", "left_semi"), "shingle")
     rare = shared.where(F.col("holders") <= RARE).select("doc_id", F.col("shingle").alias("signature"))
-    frequent = shared.where(F.col("holders") > RARE).select("doc_id").distinct()
-    combined = _combinations(sets.join(frequent, "doc_id", "left_semi"))
+    frequent = written(shared.where(F.col("holders") > RARE).select("doc_id").distinct(), "frequent-shingles")
+    combined = _combinations(sets.join(sized_broadcast(frequent), "doc_id", "left_semi"))
     signatures = written(_shared(rare.unionByName(combined), "signature"), "signatures")
 
-    labels = sets.select("doc_id", F.col("doc_id").alias("label"))
+    labels = bounds.select("doc_id", F.col("doc_id").alias("label"))
     for turn in range(STARS):
         pairs = written(_with_larger_group(signatures, labels, turn), "pairs")
         labels = _labelled(labels, _verified(pairs, sets, sketched))
 
-    members = signatures.select("signature", "doc_id").join(labels, "doc_id")
+    members = signatures.select("signature", "doc_id").join(sized_broadcast(labels), "doc_id")
     open_ones = members.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    members = members.join(open_ones.select("signature"), "signature").join(sets.select("doc_id", "n_shingles", "room", "parities"), "doc_id")
+    members = members.join(open_ones.select("signature"), "signature").join(sized_broadcast(bounds), "doc_id")
     members = written(members.select("signature", "doc_id", "label", "n_shingles", "room", "parities"), "open-signatures")
     roomy = members.where("room >= 0").toDF("signature", "a", "label_a", "n_a", "room_a", "parities_a")
     other = members.toDF("signature", "b", "label_b", "n_b", "room_b", "parities_b")
