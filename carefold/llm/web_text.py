@@ -1,9 +1,9 @@
 """The main text of web pages.
 
 A site's template repeats on its pages: the same menu, notice or list of links
-stands on most of them.  Every element outside an article is hashed with all it
-holds, Spark counts the hashes per host, and what recurs on many pages of a host
-is deleted along with elements whose tag or class says that they are not content.
+stands on most of them.  Every element is hashed with all it holds, Spark counts
+the hashes per host, and what recurs on many different pages of a host is deleted
+along with elements whose tag or class says that they are not content.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -37,6 +38,7 @@ TOKEN = re.compile(
 NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 CONTENT = {"article", "main"}
+TEXT = {"article", "blockquote", "dd", "dt", "h1", "h2", "h3", "h4", "h5", "h6", "li", "main", "p", "pre", "td", "th", "tr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
 INLINE = {
@@ -64,7 +66,7 @@ def is_not_content(names: set[str]) -> bool:
 
 
 class Page:
-    """The text blocks of a page, and the elements outside its article that hold them."""
+    """The text blocks of a page, and the elements that hold them."""
 
     def __init__(self, source: str):
         self.source = source
@@ -121,7 +123,7 @@ class Page:
                 self.parents.append(stack[-1][1])
                 self.hashes.append(0)
                 self.in_content.append(content or tag in CONTENT)
-                held = None if self.in_content[-1] else xxhash.xxh64(found[0].encode())
+                held = xxhash.xxh64(found[0].encode())
                 n_open[tag] += 1
                 stack.append((tag, len(self.parents) - 1, held))
                 if tag in RAW:
@@ -172,20 +174,33 @@ class Page:
                 sizes[self.parents[element]] += sizes[element]
             drop(lambda element: self.tags[element] == "form" and 2 * sizes[element] <= sizes[0])
 
-    def elements(self) -> set[int]:
-        """Hashes of the elements outside the article."""
-        return {h for h in self.hashes if h}
+    def main_blocks(self) -> tuple[list[str], list[tuple[int, int, int, int]]]:
+        """The text blocks of the article, or of the whole page without one, and the elements that may be the site's.
 
-    def text(self, template: set[int] | None = None) -> str | None:
-        """The blocks of the article; on a page without one all blocks outside the template, None if that is not given."""
-        if any(self.in_content):
-            return "\n".join(text for text, element in self.blocks if self.in_content[element])
-        if template is None:
-            return None
-        removed = [False]
-        for element in range(1, len(self.parents)):  # parents come first
-            removed.append(removed[self.parents[element]] or self.hashes[element] in template)
-        return "\n".join(text for text, element in self.blocks if not removed[element])
+        An element has the hash of its source, the hash of the longest block beside it, and
+        its first and last but one of the blocks.  Plain paragraphs of an article are none:
+        what many articles quote is their text.
+        """
+        has_article = any(self.in_content)
+        kept = [not has_article or self.in_content[element] for _, element in self.blocks]
+        n_kept = [0, *accumulate(map(int, kept))]
+        none = len(self.blocks)
+        first, end = [none] * len(self.parents), [0] * len(self.parents)
+        for i, (_, element) in enumerate(self.blocks):
+            first[element], end[element] = min(first[element], i), i + 1
+        for element in range(len(self.parents) - 1, 0, -1):  # parents come first
+            parent = self.parents[element]
+            first[parent], end[parent] = min(first[parent], first[element]), max(end[parent], end[element])
+        sizes = [(len(text), text) for text, _ in self.blocks]
+        before = list(accumulate(sizes, max, initial=(0, "")))
+        after = list(accumulate(reversed(sizes), max, initial=(0, "")))[::-1]
+        elements = []
+        for element in range(1, len(self.parents)):
+            if first[element] < end[element] and not (self.in_content[element] and self.tags[element] in TEXT):
+                beside = max(before[first[element]], after[end[element]])[1]
+                beside = xxhash.xxh64_intdigest(beside.encode("utf-8", "replace")) >> 1 if beside else 0
+                elements.append((self.hashes[element], beside, n_kept[first[element]], n_kept[end[element]]))
+        return [text for (text, _), keep in zip(self.blocks, kept) if keep], elements
 
 
 def host(url: str | None) -> str:
@@ -197,49 +212,47 @@ def host(url: str | None) -> str:
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Each page's ``host``, the hashes of its ``elements`` outside the article, and its ``text``.
-
-    A page without an article has no text yet, but its ``html``: what to keep of it
-    is known when the elements of all pages are counted.
-    """
+    """Each page's ``host``, its text ``blocks``, and the ``elements`` that may be the site's (``Page.main_blocks``)."""
+    element = pa.struct([("hash", pa.int64()), ("beside", pa.int64()), ("first", pa.int32()), ("end", pa.int32())])
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                sources = [source or "" for source in part["html"].to_pylist()]
-                found = [Page(source) for source in sources]
-                texts = [page.text() for page in found]
+                found = [Page(source or "").main_blocks() for source in part["html"].to_pylist()]
                 columns = {
                     "page_id": part["page_id"],
                     "url": part["url"],
                     "host": pa.array(map(host, part["url"].to_pylist()), pa.string()),
-                    "elements": pa.array([list(page.elements()) for page in found], pa.list_(pa.int64())),
-                    "text": pa.array(texts, pa.string()),
-                    "html": pa.array([s if t is None else None for s, t in zip(sources, texts)], pa.string()),
+                    "blocks": pa.array([blocks for blocks, _ in found], pa.list_(pa.string())),
+                    "elements": pa.array([elements for _, elements in found], pa.list_(element)),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
     id_type = pages.schema["page_id"].dataType.simpleString()
     return pages.select("page_id", "url", "html").mapInArrow(
-        parsed, f"page_id {id_type}, url string, host string, elements array<long>, text string, html string"
+        parsed,
+        f"page_id {id_type}, url string, host string, blocks array<string>,"
+        " elements array<struct<hash: long, beside: long, first: int, end: int>>",
     )
 
 
 def site_templates(parsed: DataFrame) -> DataFrame:
-    """The elements that recur on many pages of their host: ``host`` and their ``hashes``.
+    """The elements that recur on many different pages of their host: ``host`` and their ``hashes``.
 
+    Pages differ when the longest block beside the element does, so what recurs because
+    an article was copied, with small changes or none, is not taken for the site's.
     An element must stand on ``LEAST_SHARE`` of a host's pages, so a host has no
     more of them than a page has elements, times a constant.
     """
-    on_page = F.concat(F.array(F.lit(0).cast("long")), "elements")  # 0 counts the page itself
-    counts = parsed.select("host", F.explode(on_page).alias("hash")).groupBy("host", "hash").count()
-    counts = written(counts.where((F.col("count") >= LEAST_PAGES) | (F.col("hash") == 0)), "site-elements")
-    n_pages = counts.where("hash = 0").select("host", F.col("count").alias("n_pages"))
+    n_pages = parsed.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
+    seen = parsed.select("host", F.explode(F.array_distinct(F.transform("elements", lambda e: F.struct(e["hash"], e["beside"])))).alias("e"))
+    beside = seen.groupBy("host", "e.hash", "e.beside").agg(F.count(F.lit(1)).alias("n"))
+    counts = beside.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n_different"), F.sum("n").alias("n"))
+    recurring = counts.where((F.col("n_different") >= LEAST_PAGES) & (2 * F.col("n_different") >= F.col("n")))
     return (
-        counts.where("hash != 0")
-        .join(n_pages, "host")
-        .where(F.col("count") >= LEAST_SHARE * F.col("n_pages"))
+        recurring.join(n_pages, "host")
+        .where(F.col("n_different") >= LEAST_SHARE * F.col("n_pages"))
         .groupBy("host")
         .agg(F.collect_list("hash").alias("hashes"))
     )
@@ -250,24 +263,16 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by line ends, white space inside one becomes one space, and
     character references are decoded.  A page with an ``article`` or ``main`` element
-    gives that element's text, any other page all that is not the site's template.
+    gives that element's text, any other page all of it, both without the site's template.
     NULL or empty html, or html without content, gives an empty text; html cut off in
     the middle gives what is there.
     """
-
-    def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(batch["html"].to_pylist(), batch["hashes"].to_pylist())
-            texts = pa.array([Page(source).text(set(hashes or ())) for source, hashes in rows], pa.string())
-            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], texts], ["page_id", "url", "text"])
-
     parsed = written(parsed_pages(pages), "parsed-pages")
-    templates = site_templates(parsed)
-    without_article = parsed.where("text IS NULL").join(sized_broadcast(templates), "host", "left")
-    with_article = parsed.where("text IS NOT NULL").select("page_id", "url", "text")
-    texts = with_article.unionByName(
-        without_article.select("page_id", "url", "html", "hashes").mapInArrow(extracted, with_article.schema)
-    )
+    templates = written(site_templates(parsed), "site-templates")
+    removed = F.filter("elements", lambda e: F.array_contains("hashes", e["hash"]) & (e["first"] < e["end"]))
+    found = parsed.join(sized_broadcast(templates), "host", "left").withColumn("removed", F.coalesce(removed, F.array()))
+    kept = F.filter("blocks", lambda _, i: ~F.exists("removed", lambda e: (e["first"] <= i) & (i < e["end"])))
+    texts = found.select("page_id", "url", F.array_join(F.when(F.size("removed") > 0, kept).otherwise(F.col("blocks")), "\n").alias("text"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
