@@ -19,7 +19,7 @@ from carefold.llm.expressions import (
     window_text,
     word_windows,
 )
-from carefold.llm.storage import without_found
+from carefold.llm.storage import ids_are_keys, numbered, report_per_row, without_found
 from carefold.operators.relational import sized_broadcast
 from carefold.sources.tables import read_table
 
@@ -91,14 +91,18 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
 
     A document without words, or NULL, has no hits; with an empty benchmark no document has.
     """
-    return benchmark_hits(documents, benchmark, window).select(
-        "doc_id",
-        "n_words",
-        covered_words(F.col("spans")).alias("n_hit"),
-        F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
-        (F.size("spans") > 0).alias("contaminated"),
-    )
+
+    def report(rows: DataFrame) -> DataFrame:
+        return benchmark_hits(rows, benchmark, window).select(
+            "doc_id",
+            "n_words",
+            covered_words(F.col("spans")).alias("n_hit"),
+            F.size("item_ids").cast("long").alias("n_items"),
+            F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+            (F.size("spans") > 0).alias("contaminated"),
+        )
+
+    return report_per_row(documents, report)
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -111,11 +115,16 @@ def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame, windo
 
     What stands between words stays, so the rest of a text reads as before.
     """
-    hits = benchmark_hits(documents, benchmark, window).where(F.size("spans") > 0)
-    found = hits.select(F.col("doc_id").alias("hit_id"), "spans")
+    if ids_are_keys(documents):
+        rows = documents.select(F.col("doc_id").alias("row_key"), F.struct("*").alias("document"))
+    else:
+        rows = numbered(documents)
+    text = F.col("document.text")
+    hits = benchmark_hits(rows.select(F.col("row_key").alias("doc_id"), text.alias("text")), benchmark, window)
+    found = hits.where(F.size("spans") > 0).select(F.col("doc_id").alias("hit_id"), "spans")
     word = NOT_ALPHANUMERIC_ANY_CASE.replace("[", "[^", 1)
-    gaps = F.split("text", word)
-    words = F.regexp_extract_all("text", F.lit(word), F.lit(0))
+    gaps = F.split(text, word)
+    words = F.regexp_extract_all(text, F.lit(word), F.lit(0))
     kept = F.transform(
         words,
         lambda w, i: F.when(
@@ -123,9 +132,9 @@ def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame, windo
         ).otherwise(w),
     )
     cut = F.array_join(F.zip_with(gaps, kept, lambda gap, w: F.concat(gap, F.coalesce(w, F.lit("")))), "")
-    joined = documents.join(found, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut).alias("text")
-    return joined.select(*[text if c == "text" else documents[c] for c in documents.columns])
+    joined = rows.join(found, F.col("row_key") == F.col("hit_id"), "left")
+    left = F.when(F.col("spans").isNull(), text).otherwise(cut)
+    return joined.select(F.col("document").withField("text", left).alias("document")).select("document.*")
 
 
 def documents_against_benchmark(spark: SparkSession, tables: str) -> DataFrame:

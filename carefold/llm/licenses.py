@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carefold.llm.expressions import let, plain_words, same_words, window_text, word_windows
+from carefold.llm.storage import report_per_row
 from carefold.sources.tables import read_table
 
 # Phrases that count wherever all their words stand in a row.
@@ -161,23 +162,25 @@ def licence_report(documents: DataFrame, phrases: dict = PHRASES, notices: dict
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` speak of the exact
     phrases, ``labels`` and ``score`` (the best span's, 0 for none) of notices too.
-    A NULL or empty text has no words and no labels; documents that share an id are
-    reported as one.
+    A NULL or empty text has no words and no labels.
     """
     phrase = F.col("exact")
 
     def joined_labels(which):
         return F.array_join(F.sort_array(F.collect_set(which)), ",")
 
-    return licence_spans(documents, phrases, notices).groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        F.count_if(phrase).alias("n_base"),
-        F.min(F.when(phrase, F.col("start"))).alias("first_word"),
-        F.max(F.when(phrase, F.col("start"))).alias("last_word"),
-        joined_labels(F.when(phrase, F.col("label"))).alias("base_labels"),
-        joined_labels(F.col("label")).alias("labels"),
-        F.coalesce(F.max("score"), F.lit(0.0)).alias("score"),
-    )
+    def report(rows: DataFrame) -> DataFrame:
+        return licence_spans(rows, phrases, notices).groupBy("doc_id").agg(
+            F.max("n_words").alias("n_words"),
+            F.count_if(phrase).alias("n_base"),
+            F.min(F.when(phrase, F.col("start"))).alias("first_word"),
+            F.max(F.when(phrase, F.col("start"))).alias("last_word"),
+            joined_labels(F.when(phrase, F.col("label"))).alias("base_labels"),
+            joined_labels(F.col("label")).alias("labels"),
+            F.coalesce(F.max("score"), F.lit(0.0)).alias("score"),
+        )
+
+    return report_per_row(documents, report)
 
 
 def documents_with_licences(spark: SparkSession, tables: str) -> DataFrame:

@@ -37,6 +37,21 @@ def numbered(documents: DataFrame) -> DataFrame:
     return written(rows, "numbered-documents")
 
 
+def report_per_row(documents: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``report`` says of every row of ``documents``, also where ids are missing or repeated.
+
+    ``report`` gets ``doc_id`` and ``text`` and returns one row per ``doc_id``.
+    """
+    texts = documents.select("doc_id", "text")
+    if ids_are_keys(documents):
+        return report(texts)
+    rows = numbered(texts)
+    found = report(rows.select(F.col("row_key").alias("doc_id"), F.col("document.text").alias("text")))
+    ids = rows.select("row_key", F.col("document.doc_id").alias("id"))
+    others = [c for c in found.columns if c != "doc_id"]
+    return found.join(ids, F.col("doc_id") == F.col("row_key")).select(F.col("id").alias("doc_id"), *others)
+
+
 def without_found(documents: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The documents except those that ``find`` names, all columns as they were.
 

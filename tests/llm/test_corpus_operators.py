@@ -256,7 +256,7 @@ def test_main_text(spark):
     pages += [(8, "http://h.example/y", article), (9, None, None), (10, "::", "<p>cut &am"), (11, "", "<script>x</script><p")]
     got = by_id(main_text(spark.createDataFrame(pages, "page_id long, url string, html string")))
     assert [got[i][1] for i in range(12)] == [*(f"text {i}" for i in range(8)), "T&t\na b c", "", "cut &am", ""]
-    assert Page("<p>a<p>b").text(set()) == "a\nb"
+    assert "\n".join(Page("<p>a<p>b").main_blocks()[0]) == "a\nb"
 
 
 @pytest.mark.parametrize(
@@ -274,16 +274,47 @@ def test_main_text(spark):
 )
 def test_names_and_wrappers_do_not_hide_the_article(page):
     """Made-up pages whose classes or wrappers look like parts of the site's frame."""
-    assert Page(page).text(set()) == "T\ntext"
+    assert "\n".join(Page(page).main_blocks()[0]) == "T\ntext"
 
 
 @pytest.mark.parametrize("tag", ['<a href="x"">', "<a title=it's>", '<a "x>', '<a href="x>', "<a b='1>2' c=\"'>\">", "<a b= >", "<a =>"])
 def test_stray_quotes_lose_no_text(tag):
     """Made-up tags with quotes that open or close nothing."""
     page = f"<article><p>one</p>{tag}two</a><p>three</p></article>"
-    assert Page(page).text(set()) == "one\ntwo\nthree"
+    assert "\n".join(Page(page).main_blocks()[0]) == "one\ntwo\nthree"
 
 
 def test_quotes_after_a_stray_one_lose_no_text():
     """Made-up page; the second quote of the tag opens nothing, so the one in the text closes nothing."""
-    assert Page('<article><p>one</p><a href="x"">two</a><p>a " b</p></article>').text(set()) == 'one\ntwo\na " b'
+    assert "\n".join(Page('<article><p>one</p><a href="x"">two</a><p>a " b</p></article>').main_blocks()[0]) == 'one\ntwo\na " b'
+
+
+def test_site_boxes_inside_articles_go_and_copied_articles_stay(spark):
+    """Made-up pages: a box on every page of a host, a quoted paragraph, and one article copied with small changes."""
+    box = "<div class='more'><h3>Read next</h3><ul><li>Ten tips</li><li>Our shop</li></ul></div>"
+    quote = "<p>As the old saying goes, so it goes.</p>"
+    rows = [(i, "http://a.example/x", f"<main><p>Story {i} tells of {'events ' * 9}</p>{box}{quote}</main>") for i in range(8)]
+    copied = "<main><p>The same long report stands on many pages of this host.</p><div><p>Part two.</p></div><p>Seen {} times.</p></main>"
+    rows += [(100 + i, "http://b.example/x", copied.format(i)) for i in range(8)]
+    rows += [(200 + i, "http://c.example/x", f"<div>{box}<div>Only text {i} of a page without an article.</div></div>") for i in range(8)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(8):
+        assert found[i] == f"Story {i} tells of {'events ' * 9}".strip() + "\nAs the old saying goes, so it goes."
+        assert found[100 + i] == f"The same long report stands on many pages of this host.\nPart two.\nSeen {i} times."
+        assert found[200 + i] == f"Only text {i} of a page without an article."
+
+
+def test_reports_have_a_row_per_document_also_without_ids_of_their_own(spark):
+    passage = "one two three four five six seven eight nine ten"
+    texts = [(1, f"so {passage} end"), (1, "all rights reserved"), (None, None), (None, passage), (2, "")]
+    documents = spark.createDataFrame(texts, "doc_id long, text string").withColumn("spans", F.lit("kept"))
+    benchmark = spark.createDataFrame([("q", passage)], "item_id string, text string")
+    hits = decontamination.contamination(documents, benchmark).select("doc_id", "n_words", "n_hit").collect()
+    assert sorted(map(str, hits)) == sorted(
+        f"Row(doc_id={i}, n_words={n}, n_hit={h})" for i, n, h in ((1, 12, 10), (1, 3, 0), (None, 0, 0), (None, 10, 10), (2, 0, 0))
+    )
+    labels = [(r.doc_id, r.n_words, r.base_labels) for r in licenses.licence_report(documents).collect()]
+    assert sorted(labels, key=str) == sorted([(1, 12, ""), (1, 3, "reserved"), (None, 0, ""), (None, 10, ""), (2, 0, "")], key=str)
+    cut = decontamination.without_benchmark_passages(documents, benchmark)
+    assert cut.columns == ["doc_id", "text", "spans"]
+    assert {r.text and " ".join(r.text.split()) for r in cut.collect()} == {"so end", "all rights reserved", None, ""}
