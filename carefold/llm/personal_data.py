@@ -37,7 +37,7 @@ BLOCK = 200  # matches whose places are added up together
 
 # Keys: an unbroken run of 16 or more characters with a digit in it. Passwords: whatever is given after such a word.
 KEY = r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{16,}+"
-PASSWORD = r"(?<=[=:\x20\"'])(?<=(?i:password|passwd|passphrase|pwd)[\"']?\x20?[=:]\x20?[\"']?)[^\s\"',;]{6,}+"
+PASSWORD = r"(?<=[=:\x20\"'])(?<=[=:][\x20\"']{0,2})(?<=(?i:password|passwd|passphrase|pwd)[\"']?\x20?[=:]\x20?[\"']?)[^\s\"',;]{6,}+"
 SECRET_WORDS = r"(?i)(?:^|[^a-z])(?:token|key|secret|password|passwd|passphrase|pwd|bearer|credential|auth)s?[^a-z]{0,4}$"
 HARMLESS_WORDS = r"(?i)(?:commit|revision|hash|sha-?[0-9]*|md5|checksum|digest|etag|uuid|version|file|path|https?|www)[^a-z]{0,4}$"
 ASSIGNED = r"[=:]\s*[\"']?$"
@@ -56,7 +56,7 @@ FIRST_NAMES = (
 ).split()
 KNOWN = rf"(?:{'|'.join(FIRST_NAMES)})(?!\p{{L}})"
 NAME = (  # "Later Mary Jones" begins with Mary
-    rf"(?<![\p{{L}}'’-])(?!(?:{LEADING_WORDS})(?!\p{{L}}))(?!(?!{KNOWN}){CAPITALISED}\x20{KNOWN})"
+    rf"(?=\p{{Lu}})(?<![\p{{L}}'’-])(?!(?:{LEADING_WORDS})(?!\p{{L}}))(?!(?!{KNOWN}){CAPITALISED}\x20{KNOWN})"
     rf"(?:{CAPITALISED}(?:\x20(?:\p{{Lu}}\.\x20)?{CAPITALISED}){{1,3}}|(?<=(?<!\p{{L}})(?:{TITLES})\.?\x20){CAPITALISED})"
 )
 NOT_NAMES = (
@@ -69,12 +69,12 @@ NAME_CONTEXT = (
 )
 
 SMALL_WORDS = r"(?:(?:de|du|des|del|la|le|las|les|los)\x20|[ld]['’]){0,3}"
-ADDRESS = "|".join([
+ADDRESS = r"(?=[0-9\p{Lu}])(?<![\p{L}0-9])(?:" + "|".join([
     rf"(?<![\p{{L}}0-9])[0-9]{{1,5}}[A-Za-z]?\x20(?:{CAPITALISED}\x20){{1,4}}?(?:Street|St|Road|Rd|Avenue|Ave|Boulevard|Blvd|Lane|Drive|Court|Way|Place|Square)(?!\p{{L}})",
     rf"(?<![\p{{L}}0-9])[0-9]{{1,5}}(?:\x20?(?:bis|ter))?,?\x20(?:rue|avenue|boulevard|place|chemin|impasse|quai)\x20{SMALL_WORDS}{CAPITALISED}(?:\x20{CAPITALISED}){{0,3}}",
     rf"(?<!\p{{L}})(?:Calle|Avenida|Plaza|Paseo)\x20{SMALL_WORDS}{CAPITALISED}(?:\x20{CAPITALISED}){{0,3}},?\x20[0-9]{{1,5}}",
     rf"(?<![\p{{L}}-])(?:\p{{Lu}}[\p{{L}}-]{{1,40}}?|(?:{CAPITALISED}\x20){{1,2}})(?i:straße|strasse|str\.|gasse|allee|platz|weg|ufer|damm)\x20[0-9]{{1,5}}[a-z]?(?![\p{{L}}0-9])",
-])
+]) + ")"
 CLEAR_STREETS = r"(?i)street|road|avenue|boulevard|blvd|rue|chemin|impasse|calle|avenida|paseo|stra(?:ß|ss)e|str\.|gasse|allee"
 ADDRESS_CONTEXT = (
     r"(?i)(?:(?:address|lives?|living|resides?|at|to|home|anschrift|adresse|wohnt|wohnhaft|habite|domicile|dirección|domicilio|vive)"
@@ -86,22 +86,21 @@ MONTHS = (
     r"ene|feb|abr|may|jun|jul|ago|sep|dic)\p{L}{0,7}\.?"
 )
 DATE = (
-    rf"(?<![0-9./-])(?:[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}|[0-9]{{1,2}}([./-])[0-9]{{1,2}}\1[0-9]{{2,4}}|"
+    rf"(?=[0-9\p{{L}}])(?<![0-9\p{{L}}./-])(?:(?:[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}|[0-9]{{1,2}}([./-])[0-9]{{1,2}}\1[0-9]{{2,4}}|"
     rf"[0-9]{{1,2}}(?:st|nd|rd|th|er|\.)?\x20(?:de\x20)?{MONTHS}\x20(?:de\x20)?[0-9]{{4}})(?![0-9-])|"
-    rf"(?<!\p{{L}}){MONTHS}\x20[0-9]{{1,2}}(?:st|nd|rd|th)?,?\x20[0-9]{{4}}(?![0-9])"
+    rf"(?<!\p{{L}}){MONTHS}\x20[0-9]{{1,2}}(?:st|nd|rd|th)?,?\x20[0-9]{{4}}(?![0-9]))"
 )
-BORN = (
+BIRTH_WORDS = (
     r"(?i)(?<!\p{L})(?:born|birth|birthday|birthdate|d\.?o\.?b\.?|geboren|geb\.?|geburtsdatum|née?|naissance|"
-    r"nacid[oa]|nacimiento)(?!\p{L})"
+    r"nacid[oa]|nacimiento)(?!\p{L})[^.!?\n]*+$"
 )
-BIRTH_WORDS = BORN + r"[^.!?\n]*+$"
 
 # For each kind: whether a text may hold any, and the candidates.
 CANDIDATES = {
-    "secret": (r"[A-Za-z0-9_/+-]{16}|(?i:password|passwd|passphrase|pwd)", f"{PASSWORD}|{KEY}"),
-    "name": (r"\p{Lu}\p{L}*+\.?\x20\p{Lu}", NAME),
-    "address": (r"[0-9]\x20\p{L}|[0-9],\x20\p{Ll}|[\p{L}.,]\x20[0-9]", ADDRESS),
-    "birthdate": (BORN, DATE),
+    "secret": (r"(?=[0-9Pp])(?:[0-9]|[Pp](?:ass(?:w|phrase)|wd|ASS|WD))", f"{PASSWORD}|{KEY}"),
+    "name": (r"\p{Lu}[\p{L}.'’-]*+\x20\p{Lu}", NAME),
+    "address": (r"[0-9],?\x20\p{L}|\x20[0-9]", ADDRESS),
+    "birthdate": (r"[0-9]{4}|[0-9][./-][0-9]", DATE),
 }
 
 # First guess for each kind: the share of candidates that are one; then, labeler by labeler (form, words, context),
