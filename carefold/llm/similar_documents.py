@@ -5,9 +5,10 @@ first fifth of each, in any fixed order.  So every document publishes such a
 prefix, extended a little so that partners must share several of its shingles,
 and most documents drop out at once.  What is left is indexed by single shingles
 where these are rare, and by combinations of shingles where they are frequent,
-so that a passage found in very many documents does not pair all of them.  Pairs
-are verified on the full sets, only between documents that are not yet in the
-same group: first each with the one smallest document it met, then what remains.
+so that a passage found in very many documents does not pair all of them.  With
+these, each document is compared with one of a larger group at a time.  Then what
+may still link two groups is searched in full, by the rarest shingles that groups
+have in common.  Pairs are verified on the full sets.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ from carefold.sources.tables import read_table
 
 SHINGLE = 5
 PERCENT = 80  # least share of the union that two documents have in common
-PARITIES = 8  # longs of 64 bits
 RARE = 16  # documents with a shingle up to which it is indexed alone
 STARS = 2  # rounds that compare each document with one of a larger group
 
@@ -38,7 +38,7 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(run_hashes(words, min(SHINGLE, max(1, len(words)))))
 
 
-def parities(values: np.ndarray, longs: int = PARITIES) -> np.ndarray:
+def parities(values: np.ndarray, longs: int) -> np.ndarray:
     """Whether the number of shingles is odd in each of ``64 * longs`` hash classes, as bits.
 
     Every difference between two sets changes one bit, so the bits that differ
@@ -76,7 +76,7 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
 
 
 def shingle_sets(documents: DataFrame, whole: bool) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``content`` (equal for equal sets), ``parities`` and ``shingles``: all, or the extended prefix."""
+    """``doc_id``, ``n_shingles``, ``content`` (equal for equal sets) and ``shingles``: all, or the extended prefix."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,17 +85,14 @@ def shingle_sets(documents: DataFrame, whole: bool) -> DataFrame:
                 sets = [shingles(text) for text in part["text"].to_pylist()]
                 content = [xxhash.xxh3_128_hexdigest(s.tobytes()) for s in sets]
                 sizes = [len(s) for s in sets]
-                bits = _lists([parities(s) for s in sets])
                 if not whole:
                     sets = [s[: len(s) - -(-len(s) * PERCENT // 100) + len(s) // 20 + 1] for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(content), bits, _lists(sets)],
-                    ["doc_id", "n_shingles", "content", "parities", "shingles"],
+                    [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(content), _lists(sets)],
+                    ["doc_id", "n_shingles", "content", "shingles"],
                 )
 
-    return documents.select("doc_id", "text").mapInArrow(
-        hashed, "doc_id long, n_shingles long, content string, parities array<long>, shingles array<long>"
-    )
+    return documents.select("doc_id", "text").mapInArrow(hashed, "doc_id long, n_shingles long, content string, shingles array<long>")
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
@@ -247,6 +244,34 @@ def _with_larger_group(signatures: DataFrame, labels: DataFrame, turn: int) -> D
     return met.count().groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
 
 
+def _between_groups(sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of ``documents`` with different ``label`` that may be similar.
+
+    Only shingles that several groups have count, the rarest first.  At the first one that
+    two similar documents share, each must have as many ``left``, this one included, as
+    they share in all.  So few of a document's shingles can be the first, and rare ones.
+    """
+    grouped = written(documents.select("doc_id", "label", "n_shingles"), "grouped-documents")
+    rows = sets.select("doc_id", "shingles").join(sized_broadcast(grouped.select("doc_id", "label")), "doc_id")
+    rows = rows.select("doc_id", "label", F.explode("shingles").alias("shingle"))
+    holders = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min("label").alias("low"), F.max("label").alias("high"))
+    common = rows.drop("label").join(holders.where("low < high").select("shingle", "holders"), "shingle")
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("shingle"))
+    ranked = common.select("doc_id", "shingle", F.row_number().over(commonest_first).alias("left"))
+    firsts = ranked.join(sized_broadcast(grouped), "doc_id").where(F.col("left") * 100 >= F.col("n_shingles") * PERCENT)
+    firsts = written(firsts.select("shingle", "doc_id", "label", "n_shingles", "left"), "first-shingles")
+
+    # The largest group of a shingle is compared with the others, not with itself.
+    counts = firsts.groupBy("shingle", "label").count().groupBy("shingle")
+    largest = counts.agg(F.max(F.struct("count", "label")).alias("of"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    members = firsts.join(largest.select("shingle", F.col("of.label").alias("largest")), "shingle")
+    others = members.where("label != largest").toDF("shingle", "a", "label_a", "n_a", "left_a", "largest_a")
+    members = members.toDF("shingle", "b", "label_b", "n_b", "left_b", "largest")
+    enough = f"{100 + PERCENT} * least(left_a, left_b) >= {PERCENT} * (n_a + n_b)"
+    possible = F.expr(f"label_a != label_b AND (label_b = largest OR a < b) AND {enough}")
+    return others.join(members, "shingle").where(possible).select("a", "b").distinct()
+
+
 def similar_groups(documents: DataFrame) -> DataFrame:
     """The near-duplicate group of every document: ``doc_id``, ``n_shingles``, ``component_id``, one row per row.
 
@@ -266,7 +291,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 
 def _groups_by_key(documents: DataFrame) -> DataFrame:
     """``similar_groups`` of documents whose ids are distinct integers."""
-    everything = written(shingle_sets(documents, whole=False).drop("parities"), "shingle-prefixes")
+    everything = written(shingle_sets(documents, whole=False), "shingle-prefixes")
     filled = everything.where("n_shingles > 0")
     firsts = filled.groupBy("content").agg(F.min("doc_id").alias("first"))
     classes = written(filled.select("doc_id", "content").join(firsts, "content").select("doc_id", "first"), "equal-sets")
@@ -278,41 +303,28 @@ def _groups_by_key(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text").join(sized_broadcast(written(enough.select("doc_id"), "candidates")), "doc_id", "left_semi")
     sets = written(shingle_sets(texts, whole=True).drop("content"), "shingle-sets")
 
-    # Similar sets differ in a ninth of their sizes' sum at most, and shingles of a document's own
-    # are differences: ``room`` is what they leave of its ninth, and a pair needs 0 or more in sum.
+    # A document with too many shingles of its own has no partner.
     own = sets.select("doc_id", F.explode("shingles").alias("s")).groupBy("s").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("owner"))
     own = written(own.where("n = 1").groupBy("owner").agg(F.count(F.lit(1)).alias("n_own")), "own-shingles")
     # The sets stay where they are: what later steps shuffle is a short row per document.
-    bounds = sets.drop("shingles").join(sized_broadcast(own), F.col("doc_id") == F.col("owner"), "left")
-    bounds = bounds.withColumn("n_own", F.coalesce("n_own", F.lit(0))).where(F.col("n_own") * 100 <= F.col("n_shingles") * (100 - PERCENT))
-    bounds = bounds.withColumn("room", (100 - PERCENT) * F.col("n_shingles") - (100 + PERCENT) * F.col("n_own"))
-    bounds = written(bounds.select("doc_id", "n_shingles", "room", "parities"), "set-bounds")
+    sizes = sets.select("doc_id", "n_shingles").join(sized_broadcast(own), F.col("doc_id") == F.col("owner"), "left")
+    sizes = sizes.where(F.coalesce("n_own", F.lit(0)) * 100 <= F.col("n_shingles") * (100 - PERCENT))
+    sizes = written(sizes.select("doc_id", "n_shingles"), "set-sizes")
     sketched = written(sketches(sets), "sketches")
 
-    shared = _shared(met.join(sized_broadcast(bounds.select("doc_id")), "doc_id", "left_semi"), "shingle")
+    shared = _shared(met.join(sized_broadcast(sizes.select("doc_id")), "doc_id", "left_semi"), "shingle")
     rare = shared.where(F.col("holders") <= RARE).select("doc_id", F.col("shingle").alias("signature"))
     frequent = written(shared.where(F.col("holders") > RARE).select("doc_id").distinct(), "frequent-shingles")
     combined = _combinations(sets.join(sized_broadcast(frequent), "doc_id", "left_semi"))
     signatures = written(_shared(rare.unionByName(combined), "signature"), "signatures")
 
-    labels = bounds.select("doc_id", F.col("doc_id").alias("label"))
+    labels = sizes.select("doc_id", F.col("doc_id").alias("label"))
     for turn in range(STARS):
         pairs = written(_with_larger_group(signatures, labels, turn), "pairs")
         labels = _labelled(labels, _verified(pairs, sets, sketched))
 
-    members = signatures.select("signature", "doc_id").join(sized_broadcast(labels), "doc_id")
-    open_ones = members.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    members = members.join(open_ones.select("signature"), "signature").join(sized_broadcast(bounds), "doc_id")
-    members = written(members.select("signature", "doc_id", "label", "n_shingles", "room", "parities"), "open-signatures")
-    roomy = members.where("room >= 0").toDF("signature", "a", "label_a", "n_a", "room_a", "parities_a")
-    other = members.toDF("signature", "b", "label_b", "n_b", "room_b", "parities_b")
-    odd_bits = " + ".join(f"bit_count(parities_a[{i}] ^ parities_b[{i}])" for i in range(PARITIES))
-    possible = F.expr(
-        "label_a != label_b AND room_a + room_b >= 0 AND (room_b < 0 OR a < b)"
-        f" AND {100 + PERCENT} * ({odd_bits}) <= {100 - PERCENT} * (n_a + n_b)"
-    )
-    pairs = roomy.join(other, "signature").where(possible).select("a", "b").distinct()
-    labels = _labelled(labels, _verified(written(pairs, "pairs"), sets, sketched))
+    pairs = written(_between_groups(sets, labels.join(sizes, "doc_id")), "pairs")
+    labels = _labelled(labels, _verified(pairs, sets, sketched))
 
     by_document = classes.join(labels.withColumnRenamed("doc_id", "first"), "first", "left").select(
         F.col("doc_id").alias("member"), F.coalesce("label", "first").alias("component")

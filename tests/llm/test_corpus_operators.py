@@ -11,7 +11,17 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from carefold.llm import decontamination, licenses, personal_data, pieces, quality, repeated_passages, sharding, similar_documents
+from carefold.llm import (
+    decontamination,
+    licenses,
+    personal_data,
+    pieces,
+    quality,
+    repeated_passages,
+    sharding,
+    similar_documents,
+    storage,
+)
 from carefold.llm.chat import ChatTemplate, conversation_digests, format_conversations
 from carefold.llm.web_text import Page, main_text
 
@@ -109,6 +119,30 @@ def test_similar_groups_equal_all_pairs(documents):
     assert similar_documents.similar_groups(documents.limit(0)).count() == 0
 
 
+def test_few_documents_are_compared_one_by_one(spark, monkeypatch):
+    """Made-up texts: light copies of one text, and heavy ones just too different to join their group."""
+    rng = random.Random(5)
+    original = [f"w{i}" for i in range(400)]
+    rows = []
+    for i in range(60):
+        words = list(original)
+        for at in rng.sample(range(5, 395, 6), 9 if i % 4 == 3 else i % 4):
+            words[at] = f"x{i}-{at}"
+        rows.append((i, " ".join(words)))
+    pairs = []
+
+    def recorded(df, label):
+        result = storage.written(df, label)
+        if label == "pairs":
+            pairs.append(result.count())
+        return result
+
+    monkeypatch.setattr(similar_documents, "written", recorded)
+    found = similar_documents.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i if i % 4 == 3 else 0 for i in range(60)}
+    assert pairs[-1] <= len(rows)
+
+
 def test_missing_and_repeated_ids_are_rows_of_their_own(spark):
     """Made-up texts: a repeated row, copies without an id, and ids shared by different texts."""
     a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
